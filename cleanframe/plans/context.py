@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 
 from ..operators import audit as A
@@ -16,19 +18,27 @@ def lines(spark: SparkSession, folder: str, table: str) -> DataFrame:
 
 
 def persist(spark: SparkSession, folder: str, label: str, table: str, result: Result,
-            with_registry: bool = False) -> RunStore:
-    """Write a step's repaired table and audit rows into a new run folder.
+            with_registry: bool = False,
+            log_update: Callable[[DataFrame], DataFrame] | None = None,
+            more: dict[str, Result] | None = None) -> RunStore:
+    """Write a step's repaired tables and audit rows into a new run folder.
 
     The run starts from the folder's issue log, orphan registry and catalog
-    (amended so every code the rules log is present).
+    (amended so every code the rules log is present).  ``log_update``
+    changes the starting log, such as resolving issues the step closes;
+    ``more`` holds the results of further tables the same step repairs.
     """
     store = RunStore(spark, label=label)
-    log = store.write(read_table(spark, folder, "issue_log"), "issue_log")
+    old_log = read_table(spark, folder, "issue_log")
+    log = store.write(log_update(old_log) if log_update else old_log, "issue_log")
     registry = (store.write(read_table(spark, folder, "orphan_records"), "orphan_records")
                 if with_registry else None)
     catalog = store.write(A.upsert_catalog(read_table(spark, folder, "issue_reference")),
                           "issue_reference")
-    record_step(store, table, result, log, registry, catalog)
+    for name, res in {table: result, **(more or {})}.items():
+        record_step(store, name, res, log, registry, catalog)
+        log = store.read("issue_log")
+        registry = store.read("orphan_records") if registry is not None else None
     return store
 
 
