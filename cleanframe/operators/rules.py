@@ -198,3 +198,14 @@ def enforce_order(df: DataFrame, earlier: str, later: str, record_id: str, table
         F.lit(None).cast("date").alias(later))
     data = frame.withColumn(later, F.when(F.col("_bad"), F.lit(None)).otherwise(F.col(later)))
     return Result(data=data.select(*df.columns), issues=issues, changes=changes)
+
+
+def null_fields(df: DataFrame, columns: Sequence[str], record_id: str, table: str,
+                issue_id: str) -> Result:
+    """One OPEN finding per row and column that is NULL; the data is unchanged."""
+    frames = [findings(df.where(F.col(c).isNull()), issue_id, table, c, key_text(record_id),
+                       F.lit(None), status="OPEN") for c in columns]
+    issues = frames[0]
+    for f in frames[1:]:
+        issues = issues.unionByName(f)
+    return Result(data=df, issues=issues, changes=issues)
