@@ -102,12 +102,15 @@ def next_id(table: DataFrame, id_column: str) -> int:
 
 
 def log_rows(found: DataFrame, catalog: DataFrame, start: int,
-             run_ts: dt.datetime = DEFAULT_RUN_TS, note: str | None = None) -> DataFrame:
+             run_ts: dt.datetime = DEFAULT_RUN_TS, note: str | None = None,
+             keep: Sequence[str] = ()) -> DataFrame:
     """Turn findings into issue-log rows numbered from ``start``.
 
     Severity comes from the catalog by a broadcast join; the catalog is a
     list of issue kinds and never grows with the data.  Findings left
     ``RESOLVED`` by their rule get ``resolved_at`` equal to the run time.
+    Ids follow ``keep`` columns first (such as a step number), then the
+    finding's issue, table, column and line.  ``keep`` columns stay on the rows.
     """
     sev = F.broadcast(catalog.select(F.col("issue_code").alias("issue_id"), "severity"))
     ts = run_timestamp(run_ts)
@@ -120,10 +123,11 @@ def log_rows(found: DataFrame, catalog: DataFrame, start: int,
                 "analyst_note": F.lit(note).cast("string"),
                 "resolved_at": F.when(F.col("status") == "RESOLVED", ts)
                 .otherwise(F.lit(None).cast("timestamp_ntz"))}))
-    order = ["issue_id", "table_name", "column_name", "source_file", "source_line", "record_id"]
+    order = list(keep) + ["issue_id", "table_name", "column_name", "source_file", "source_line",
+                          "record_id"]
     numbered = add_dense_id(rows, "issue_log_id", [F.col(c).asc_nulls_first() for c in order],
                             start)
-    return numbered.select(*LOG_COLUMNS)
+    return numbered.select(*LOG_COLUMNS, *keep)
 
 
 def append_issues(log: DataFrame, new_rows: DataFrame) -> DataFrame:
@@ -160,15 +164,16 @@ def resolve_issues(log: DataFrame, where: Column, note: str,
 
 
 def registry_rows(found: DataFrame, start: int, run_ts: dt.datetime = DEFAULT_RUN_TS,
-                  note: str | None = None) -> DataFrame:
+                  note: str | None = None, keep: Sequence[str] = ()) -> DataFrame:
     """Turn orphan findings into registry rows numbered from ``start``."""
     rows = found.withColumns({"detected_at": run_timestamp(run_ts),
                               "pipeline_stage": F.lit(STAGE),
                               "analyst_note": F.lit(note).cast("string")})
-    order = ["child_table", "child_column", "source_file", "source_line", "child_record_id"]
+    order = list(keep) + ["child_table", "child_column", "source_file", "source_line",
+                          "child_record_id"]
     numbered = add_dense_id(rows, "orphan_id", [F.col(c).asc_nulls_first() for c in order],
                             start)
-    return numbered.select(*REGISTRY_COLUMNS)
+    return numbered.select(*REGISTRY_COLUMNS, *keep)
 
 
 def append_orphans(registry: DataFrame, new_rows: DataFrame) -> DataFrame:
@@ -178,11 +183,16 @@ def append_orphans(registry: DataFrame, new_rows: DataFrame) -> DataFrame:
 
 
 def resolve_orphans(registry: DataFrame, parent_table: str, child_table: str,
-                    spare: DataFrame | None = None) -> DataFrame:
-    """Resolve the OPEN rows of one relationship, sparing listed child records."""
+                    spare: DataFrame | None = None, where: Column | None = None) -> DataFrame:
+    """Resolve the OPEN rows of one relationship, sparing listed child records.
+
+    ``where`` narrows the rows further, such as to those registered so far.
+    """
     columns = registry.columns
     hit = ((F.col("status") == "OPEN") & (F.col("parent_table") == parent_table)
            & (F.col("child_table") == child_table))
+    if where is not None:
+        hit = hit & where
     if spare is not None:
         keys = (spare.select(F.col("record_id").alias("child_record_id")).distinct()
                 .withColumn("_spare", F.lit(True)))

@@ -50,12 +50,13 @@ def orphan_findings(rows: DataFrame, record_id: str, child_key: str, child_table
 
 def drop_orphans(child: DataFrame, parent: DataFrame, child_key: str, parent_key: str,
                  record_id: str, child_table: str, parent_table: str,
-                 spare: DataFrame | None = None) -> Result:
+                 spare: DataFrame | None = None, report_spared: bool = True) -> Result:
     """Remove children whose key has no parent; log and register each, resolved.
 
     ``spare`` holds keys (column ``_key``) of parents removed earlier in the
-    run.  Their children are induced orphans: they are logged and registered
-    as OPEN but neither deleted nor resolved here.
+    run.  Their children are induced orphans: they are neither deleted nor
+    resolved here, and are logged and registered as OPEN unless
+    ``report_spared`` is false (when an earlier step already flagged them).
     """
     parents = key_set(parent, parent_key)
     missing = drop_matched(child, parents, child_key)
@@ -71,6 +72,8 @@ def drop_orphans(child: DataFrame, parent: DataFrame, child_key: str, parent_key
     i_issues, i_orphans = orphan_findings(induced, record_id, child_key, child_table,
                                           parent_table, parent_key, status="OPEN")
     data = keep_matched(child, parents.unionByName(spare).distinct(), child_key)
+    if not report_spared:
+        return Result(data=data, issues=t_issues, orphans=t_orphans, changes=technical)
     return Result(data=data, issues=t_issues.unionByName(i_issues),
                   orphans=t_orphans.unionByName(i_orphans), changes=technical)
 

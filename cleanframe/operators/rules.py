@@ -46,18 +46,24 @@ def findings(df: DataFrame, issue_id: str, table: str, column: str, record_id: C
                      F.lit(status).alias("status"), "source_file", "source_line")
 
 
-def deduplicate(df: DataFrame, key: str, table: str, order_by: Sequence[str] = LOAD_ORDER,
-                issue_id: str = "I002") -> Result:
+def deduplicate(df: DataFrame, key: str | Sequence[str], table: str,
+                order_by: Sequence[str] = LOAD_ORDER, issue_id: str = "I002",
+                record_id: str | None = None) -> Result:
     """Keep the first row of each key in ``order_by`` order; NULL keys are one group.
 
-    ``changes`` has one row per key with ``dropped_rows``.  One finding is
-    logged per duplicated key, not per dropped row.
+    ``key`` is a column or a composite key.  ``changes`` has one row per key
+    with ``dropped_rows``.  One finding is logged per duplicated key, not per
+    dropped row.
     """
+    keys = [key] if isinstance(key, str) else list(key)
     columns = df.columns
-    kept = first_per_key(df, [key], order_by, columns, count_as="_rows")
+    kept = first_per_key(df, keys, order_by, columns, count_as="_rows")
     kept = kept.withColumn("dropped_rows", F.col("_rows") - 1).drop("_rows")
     dup = kept.where(F.col("dropped_rows") > 0)
-    issues = findings(dup, issue_id, table, key, key_text(key), F.col(key))
+    detected = (F.col(keys[0]) if len(keys) == 1
+                else F.concat_ws("|", *[key_text(k) for k in keys]))
+    issues = findings(dup, issue_id, table, " / ".join(keys), key_text(record_id or keys[0]),
+                      detected)
     return Result(data=kept.select(*columns), issues=issues, changes=kept)
 
 
