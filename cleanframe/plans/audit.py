@@ -145,6 +145,16 @@ def issue_resolution_times(spark: SparkSession, folder: str) -> DataFrame:
         F.max(F.when(resolved, days)).alias("max_days"))
 
 
+_LOG_NOT_NULL = ["issue_log_id", "issue_id", "table_name", "column_name", "record_id",
+                 "detection_rule", "severity", "status", "detected_at", "pipeline_stage"]
+_LOG_LENGTHS = {"issue_id": 10, "severity": 20, "status": 20, "table_name": 50,
+                "column_name": 50, "pipeline_stage": 50, "record_id": 100}
+_REG_NOT_NULL = [c for c in A.REGISTRY_COLUMNS if c != "analyst_note"]
+_REG_LENGTHS = {"parent_table": 50, "parent_column": 50, "child_table": 50, "child_column": 50,
+                "pipeline_stage": 50, "child_record_id": 100, "missing_parent_id": 100,
+                "status": 20}
+
+
 _SEVERITIES = ["LOW", "MEDIUM", "HIGH", "CRITICAL"]
 
 
@@ -154,20 +164,12 @@ def check_audit_constraints(spark: SparkSession, folder: str) -> DataFrame:
         read_table(spark, folder, "issue_reference"), "issue_reference",
         not_null=["issue_code"], unique=["issue_code", "issue_type"],
         allowed={"severity": _SEVERITIES})
-    log = constraint_violations(
-        read_table(spark, folder, "issue_log"), "issue_log",
-        not_null=["issue_log_id", "issue_id", "table_name", "column_name", "record_id",
-                  "detection_rule", "severity", "status", "detected_at", "pipeline_stage"],
-        unique=["issue_log_id"],
-        max_length={"issue_id": 10, "severity": 20, "status": 20, "table_name": 50,
-                    "column_name": 50, "pipeline_stage": 50, "record_id": 100})
-    registry_cols = [c for c in A.REGISTRY_COLUMNS if c != "analyst_note"]
-    registry = constraint_violations(
-        read_table(spark, folder, "orphan_records"), "orphan_records",
-        not_null=registry_cols, unique=["orphan_id"],
-        max_length={"parent_table": 50, "parent_column": 50, "child_table": 50,
-                    "child_column": 50, "pipeline_stage": 50, "child_record_id": 100,
-                    "missing_parent_id": 100, "status": 20})
+    log = constraint_violations(read_table(spark, folder, "issue_log"), "issue_log",
+                                not_null=_LOG_NOT_NULL, unique=["issue_log_id"],
+                                max_length=_LOG_LENGTHS)
+    registry = constraint_violations(read_table(spark, folder, "orphan_records"),
+                                     "orphan_records", not_null=_REG_NOT_NULL,
+                                     unique=["orphan_id"], max_length=_REG_LENGTHS)
     return catalog.unionByName(log).unionByName(registry)
 
 
@@ -253,3 +255,24 @@ ISSUE_RESOLUTION_TIMES_SQL = (
     "avg(CASE WHEN status = 'RESOLVED' THEN epoch(resolved_at - detected_at) / 86400.0 END), "
     "max(CASE WHEN status = 'RESOLVED' THEN epoch(resolved_at - detected_at) / 86400.0 END) "
     "FROM issue_log GROUP BY issue_id")
+
+def _checks_sql(table: str, not_null: list[str], unique: list[str],
+                lengths: dict[str, int], allowed: dict[str, list[str]]) -> list[str]:
+    out = [f"SELECT '{table}', '{c}', 'not_null', count_if({c} IS NULL)::BIGINT AS v FROM {table}"
+           for c in not_null]
+    out += [f"SELECT '{table}', '{c}', 'unique', coalesce(sum(n), 0)::BIGINT FROM "
+            f"(SELECT count(*) AS n FROM {table} WHERE {c} IS NOT NULL GROUP BY {c} "
+            f"HAVING count(*) > 1)" for c in unique]
+    out += [f"SELECT '{table}', '{c}', 'max_length', count_if(length({c}) > {n})::BIGINT "
+            f"FROM {table}" for c, n in lengths.items()]
+    out += [f"SELECT '{table}', '{c}', 'allowed', count_if({c} NOT IN "
+            f"({', '.join(repr(v) for v in vals)}))::BIGINT FROM {table}"
+            for c, vals in allowed.items()]
+    return out
+
+
+CHECK_AUDIT_CONSTRAINTS_SQL = "SELECT * FROM (" + " UNION ALL ".join(
+    _checks_sql("issue_reference", ["issue_code"], ["issue_code", "issue_type"], {},
+                {"severity": _SEVERITIES})
+    + _checks_sql("issue_log", _LOG_NOT_NULL, ["issue_log_id"], _LOG_LENGTHS, {})
+    + _checks_sql("orphan_records", _REG_NOT_NULL, ["orphan_id"], _REG_LENGTHS, {})) + ") WHERE v > 0"

@@ -57,3 +57,23 @@ def validate_orders_stream(spark: SparkSession, folder: str, run_dir: str,
 def stream_validate_orders(spark: SparkSession, folder: str) -> DataFrame:
     """Order lines with repaired dates and their issue, validated as a stream."""
     return validate_orders_stream(spark, folder, new_run_dir(spark, "stream-orders"))
+
+
+# DuckDB statements of the final results, used to test the jobs above.
+STREAM_LANDING_FILES_SQL = (
+    "SELECT DISTINCT order_id, product_id, price, freight_value, source_file, source_line, "
+    "loaded_at FROM order_items_raw")
+
+STREAM_DEDUPE_CUSTOMERS_SQL = (
+    "SELECT customer_id, customer_name, customer_city, source_file, source_line FROM "
+    "(SELECT *, row_number() OVER (PARTITION BY customer_id ORDER BY loaded_at, source_file, "
+    "source_line) AS rn FROM customers_raw) WHERE rn = 1")
+
+_VALID = ("(CASE WHEN regexp_full_match({c}, '[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}}') AND "
+          "try_strptime({c}, '%Y-%m-%d')::DATE BETWEEN DATE '2000-01-01' AND DATE '2025-01-01' "
+          "THEN try_strptime({c}, '%Y-%m-%d')::DATE END)")
+STREAM_VALIDATE_ORDERS_SQL = (
+    "SELECT source_file, source_line, order_id, vp, CASE WHEN vd < vp THEN NULL ELSE vd END, "
+    "CASE WHEN vp IS NULL OR vd IS NULL THEN 'I009' WHEN vd < vp THEN 'I010' END FROM "
+    f"(SELECT *, {_VALID.format(c='purchased_at')} AS vp, {_VALID.format(c='delivered_at')} AS vd "
+    "FROM (SELECT DISTINCT * FROM orders_raw))")

@@ -42,6 +42,8 @@ def test_append_twice_adds_nothing(spark):
     assert log.count() > read_table(spark, path, "issue_log").count()
 
 
-def test_check_audit_constraints_finds_rules(spark):
-    got = spark_rows(J.check_audit_constraints(spark, data_dir("odd")))
+@pytest.mark.parametrize("folder", ["sf0.001", "odd"])
+def test_check_audit_constraints(spark, folder):
+    got = spark_rows(J.check_audit_constraints(spark, data_dir(folder)))
     assert all(r[3] > 0 for r in got)
+    assert_same(got, duck_rows(data_dir(folder), J.CHECK_AUDIT_CONSTRAINTS_SQL))

@@ -78,7 +78,10 @@ def test_order_stream_matches_batch_rules(spark, tmp_folder):
     assert issues.count() == len(flagged)
 
 
-@pytest.mark.parametrize("job", [J.stream_landing_files, J.stream_dedupe_customers,
-                                 J.stream_validate_orders])
-def test_registered_streams_run_on_a_folder(spark, job):
-    assert job(spark, data_dir("sf0.001")).count() > 0
+@pytest.mark.parametrize("job,sql", [
+    (J.stream_landing_files, J.STREAM_LANDING_FILES_SQL),
+    (J.stream_dedupe_customers, J.STREAM_DEDUPE_CUSTOMERS_SQL),
+    (J.stream_validate_orders, J.STREAM_VALIDATE_ORDERS_SQL)])
+def test_registered_streams_match_duckdb(spark, job, sql):
+    path = data_dir("sf0.001")
+    assert_same(spark_rows(job(spark, path)), duck_rows(path, sql))
