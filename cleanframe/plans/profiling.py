@@ -15,6 +15,8 @@ from pyspark.sql import functions as F
 from ..functions.text import LATIN_ACCENTED, LATIN_BASE, PT_ACCENTED
 from ..operators import profile as P
 from ..sources.landing import RAW_TABLES, landed_lines, read_table
+from .layers import ingest_all, stage_as_folder
+from .store import RunStore
 
 # Characters allowed in the words of a customer name or city, and of a product name.
 PERSON_WORD_CHARS = "A-Za-z" + PT_ACCENTED + "£'"
@@ -343,11 +345,21 @@ def _long_findings(df: DataFrame, profile: str, table: str, column: str,
 
 
 def profile_staging_tables(spark: SparkSession, folder: str) -> DataFrame:
-    """The whole profiling pass, every finding in one long table.
+    """The whole profiling pass over staged copies of the landed tables.
 
-    One row per finding group: the profile that found it, the table and
+    The landed tables are ingested and staged once (each landed line once,
+    with its row id), so the thirty profiles scan staging without
+    deduplicating again.  The result holds every finding in one long table,
+    one row per finding group: the profile that found it, the table and
     column, the record key or value found, and how many rows it covers.
     """
+    store = RunStore(spark, label="profile")
+    staged = stage_as_folder(store, ingest_all(spark, folder, store))
+    return profile_folder(spark, staged)
+
+
+def profile_folder(spark: SparkSession, folder: str) -> DataFrame:
+    """Every profile of this module over one folder, as one long table of findings."""
     parts = [
         _long_findings(profile_row_counts(spark, folder), "row_count", "*", "*",
                        "table_name", None, "row_count"),

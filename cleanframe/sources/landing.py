@@ -29,6 +29,8 @@ ENTITIES = {
 }
 
 LINE_ID = ["source_file", "source_line"]
+# Dense id of a line in load order, given when a landed table enters the raw layer.
+ROW_ID = "_row_id"
 LANDING_COLUMNS = ["source_file", "source_line", "loaded_at"]
 LOAD_ORDER = ["loaded_at", "source_file", "source_line"]
 
@@ -47,11 +49,16 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
 def distinct_lines(df: DataFrame) -> DataFrame:
     """One row per landed line: drop the copies of a line that landed twice.
 
-    Copies are identical, so any survivor is right.  This is an aggregate on
-    (source_file, source_line) with a map-side combine; the key is close to
-    unique, so the shuffle is even.
+    Rows that share (source_file, source_line) are identical copies, so a
+    plain ``distinct`` over the selected columns, which must include those
+    two, keeps exactly one row per line.  It runs as a hash aggregate with a
+    map-side combine, with no sort; the line id is close to unique, so the
+    shuffle is even.
     """
-    return df.dropDuplicates(LINE_ID)
+    missing = [c for c in LINE_ID if c not in df.columns]
+    if missing:
+        raise ValueError(f"distinct_lines needs the line id columns, missing {missing}")
+    return df.distinct()
 
 
 def landed_lines(spark: SparkSession, folder: str, name: str,
@@ -64,4 +71,8 @@ def landed_lines(spark: SparkSession, folder: str, name: str,
     business = RAW_TABLES[name] if columns is None else columns
     landing = LANDING_COLUMNS if landing is None else landing
     keep = list(dict.fromkeys(business + LINE_ID + landing))
-    return distinct_lines(read_table(spark, folder, name).select(*keep))
+    table = read_table(spark, folder, name)
+    if ROW_ID in table.columns:
+        # A raw-layer table already holds each landed line once.
+        return table.select(*keep)
+    return distinct_lines(table.select(*keep))
