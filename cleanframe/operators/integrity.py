@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ..functions.values import key_text
+from ..session import materialize
 from .rules import Result, findings
 
 
@@ -156,16 +157,16 @@ def prune_to_fixpoint(frames: dict[str, DataFrame],
                       max_rounds: int = 100) -> dict[str, DataFrame]:
     """Apply semi joins ``(child, child_key, parent, parent_key)`` until nothing changes.
 
-    Each round runs the links in order on the current frames, then
-    checkpoints every frame so the plan does not grow round by round, and
-    compares row counts (scalars) with the round before.
+    Each round runs the links in order on the current frames, then writes
+    every frame to the checkpoint folder so the plan does not grow round by
+    round, and compares row counts (scalars) with the round before.
     """
     current = dict(frames)
     counts = {name: None for name in current}
     for _ in range(max_rounds):
         for child, ck, parent, pk in links:
             current[child] = keep_matched(current[child], key_set(current[parent], pk), ck)
-        current = {name: df.checkpoint(eager=True) for name, df in current.items()}
+        current = {name: materialize(df, f"fixpoint-{name}") for name, df in current.items()}
         new_counts = {name: df.count() for name, df in current.items()}
         if new_counts == counts:
             return current

@@ -7,6 +7,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from ..session import materialize
+
 _LOCAL_BITS = 33  # monotonically_increasing_id keeps the row index in the low 33 bits
 
 
@@ -36,14 +38,13 @@ def add_dense_id(df: DataFrame, name: str, order_by: Sequence[str | Column],
 
     A global ``row_number`` would move the whole table into one task.  This
     sorts with range partitioning instead, tags each row with its partition
-    and position, and checkpoints that, so the numbering is fixed and the
-    lineage cut.  Counting the rows of each partition gives a table with one
+    and position, and writes that to the checkpoint folder, so the numbering
+    is fixed and the lineage cut.  Counting the rows of each partition gives a table with one
     row per partition; its running sum is the offset of each partition, and
     that small table is broadcast back.  ``order_by`` must be unique.
     """
-    tagged = (df.orderBy(*order_by)
-              .withColumn("_mid", F.monotonically_increasing_id())
-              .checkpoint(eager=True))
+    tagged = materialize(df.orderBy(*order_by)
+                         .withColumn("_mid", F.monotonically_increasing_id()), "dense-ids")
     part = F.shiftright(F.col("_mid"), _LOCAL_BITS)
     counts = tagged.groupBy(part.alias("_part")).agg(F.count(F.lit(1)).alias("_n"))
     before = Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)

@@ -45,3 +45,16 @@ def checkpoint_root(spark: SparkSession) -> str:
 def new_run_dir(spark: SparkSession, label: str) -> str:
     """A fresh folder for one run under the checkpoint root."""
     return f"{checkpoint_root(spark)}/cleanframe/{label}-{uuid.uuid4().hex[:12]}"
+
+
+def materialize(df, label: str):
+    """Write ``df`` as Parquet under the checkpoint root and read it back.
+
+    This cuts the lineage like a checkpoint, but in a columnar file that is
+    written in one job and read with column pruning; values computed on the
+    way (such as row positions) are fixed from then on.
+    """
+    spark = df.sparkSession
+    path = new_run_dir(spark, label)
+    df.write.parquet(path)
+    return spark.read.parquet(path)
