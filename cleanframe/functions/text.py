@@ -22,14 +22,19 @@ LABEL_CHARS = NAME_CHARS + "0-9"
 CATEGORY_SYNONYMS = {"Eletranicos": "Eletronicos", "Eletronic": "Eletronicos"}
 
 
+# Unicode blocks of Latin letters with diacritics: Latin-1 Supplement, Latin
+# Extended-A and -B, and Latin Extended Additional.
+LATIN_BLOCKS = [(0x00C0, 0x0250), (0x1E00, 0x1F00)]
+
+
 def _latin_fold_table() -> tuple[str, str]:
-    """Every accented Latin letter of U+00C0..U+024F with its ASCII base letter.
+    """Every accented Latin letter of LATIN_BLOCKS with its ASCII base letter.
 
     Built from the Unicode decompositions rather than written out, so that
-    folding covers any Latin letter with a diacritic (ñ, ä, ő, ...).
+    folding covers any Latin letter with a diacritic (ñ, ä, ő, ạ, ...).
     """
     src, dst = [], []
-    for code in range(0x00C0, 0x0250):
+    for code in (c for lo, hi in LATIN_BLOCKS for c in range(lo, hi)):
         ch = chr(code)
         base = unicodedata.normalize("NFD", ch)[0]
         if base != ch and base.isascii() and base.isalpha():

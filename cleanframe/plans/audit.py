@@ -135,7 +135,8 @@ def issue_resolution_times(spark: SparkSession, folder: str) -> DataFrame:
     """How long issues of each code took to resolve, in days."""
     log = read_table(spark, folder, "issue_log")
     resolved = (F.col("status") == "RESOLVED") & F.col("resolved_at").isNotNull()
-    days = F.timestamp_diff("SECOND", F.col("detected_at"), F.col("resolved_at")) / F.lit(86400.0)
+    days = (F.timestamp_diff("MICROSECOND", F.col("detected_at"), F.col("resolved_at"))
+            / F.lit(86_400_000_000.0))
     return log.groupBy("issue_id").agg(
         F.count_if(resolved).alias("resolved_count"),
         F.count_if((F.col("status") == "RESOLVED") & F.col("resolved_at").isNull())
