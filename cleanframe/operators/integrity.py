@@ -34,6 +34,21 @@ def drop_matched(child: DataFrame, keys: DataFrame, child_key: str) -> DataFrame
     return child.join(keys, child[child_key] == keys["_key"], "left_anti")
 
 
+def split_matched(child: DataFrame, keys: DataFrame,
+                  child_key: str) -> tuple[DataFrame, DataFrame]:
+    """Child rows whose key is in ``keys``, and the rest (NULL keys included).
+
+    One left join marks every row; both sides are filters of it.  When both
+    are written by one job, the join and its shuffles run once.  ``keys``
+    must be distinct, so no row is multiplied.
+    """
+    marked = (child.join(keys.withColumn("_found", F.lit(True)),
+                         child[child_key] == keys["_key"], "left").drop("_key"))
+    kept = marked.where(F.col("_found").isNotNull()).drop("_found")
+    rest = marked.where(F.col("_found").isNull()).drop("_found")
+    return kept, rest
+
+
 def orphan_findings(rows: DataFrame, record_id: str, child_key: str, child_table: str,
                     parent_table: str, parent_column: str, issue_id: str = "I011",
                     status: str = "RESOLVED") -> tuple[DataFrame, DataFrame]:
@@ -60,12 +75,12 @@ def drop_orphans(child: DataFrame, parent: DataFrame, child_key: str, parent_key
     ``report_spared`` is false (when an earlier step already flagged them).
     """
     parents = key_set(parent, parent_key)
-    missing = drop_matched(child, parents, child_key)
     if spare is None:
+        kept, missing = split_matched(child, parents, child_key)
         issues, orphans = orphan_findings(missing, record_id, child_key, child_table,
                                           parent_table, parent_key)
-        return Result(data=keep_matched(child, parents, child_key), issues=issues,
-                      orphans=orphans, changes=missing)
+        return Result(data=kept, issues=issues, orphans=orphans, changes=missing)
+    missing = drop_matched(child, parents, child_key)
     technical = drop_matched(missing, spare, child_key)
     induced = keep_matched(missing, spare, child_key)
     t_issues, t_orphans = orphan_findings(technical, record_id, child_key, child_table,
@@ -147,8 +162,8 @@ def cascade(parent: DataFrame, children: dict[str, DataFrame], key: str) -> dict
     keys = key_set(parent, key)
     out = {}
     for name, child in children.items():
-        gone = drop_matched(child, keys, key)
-        out[name] = Result(data=keep_matched(child, keys, key), changes=gone)
+        kept, gone = split_matched(child, keys, key)
+        out[name] = Result(data=kept, changes=gone)
     return out
 
 
