@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from .scalars import scalar
+
 
 def nearest_rank_percentiles(df: DataFrame, group: str, value: str,
                              percents: dict[str, int]) -> DataFrame:
@@ -26,14 +28,12 @@ def nearest_rank_percentiles(df: DataFrame, group: str, value: str,
 
 
 def share_of_total(df: DataFrame, column: str, name: str) -> DataFrame:
-    """Add ``name`` = column / the column's total over all rows of a small table.
+    """Add ``name`` = column / the column's total over all rows.
 
-    The total is a one-row aggregate joined by broadcast.
+    The total is a one-row aggregate, read once and planned as a literal.
     """
-    total = df.agg(F.sum(F.col(column).cast("double")).alias("_total"))
-    return (df.crossJoin(F.broadcast(total))
-            .withColumn(name, F.col(column).cast("double") / F.col("_total"))
-            .drop("_total"))
+    total = scalar(df.agg(F.sum(F.col(column).cast("double")).alias("_total")))
+    return df.withColumn(name, F.col(column).cast("double") / total)
 
 
 def month_start(day: Column) -> Column:

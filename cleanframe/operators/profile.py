@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from ..functions.text import fold_latin, is_spaced_words
 from ..functions.values import (DATE_SHAPE, DEFAULT_AS_OF, amount, is_negative_amount,
                                 is_non_positive_amount, parse_day)
+from .scalars import scalar
 
 
 def row_count(df: DataFrame) -> DataFrame:
@@ -81,11 +82,11 @@ def amount_threshold(df: DataFrame, column: str, k: float = 2.0) -> DataFrame:
 def sigma_outliers(df: DataFrame, column: str, k: float = 2.0) -> DataFrame:
     """Rows whose amount is strictly above mean + k standard deviations.
 
-    The statistics are a one-row aggregate joined back by broadcast: its size
-    is one row whatever the data.
+    The statistics are a one-row aggregate, read once and planned as a
+    literal ``threshold`` column.
     """
-    stats = amount_threshold(df, column, k)
-    return (df.crossJoin(F.broadcast(stats))
+    t = scalar(amount_threshold(df, column, k))
+    return (df.withColumn("threshold", t)
             .where(amount(column).cast("double") > F.col("threshold")))
 
 

@@ -21,6 +21,7 @@ from ..functions.values import (AMOUNT_TYPE, DEFAULT_AS_OF, DEFAULT_FLOOR, amoun
                                 valid_day)
 from ..sources.landing import LOAD_ORDER
 from .lines import first_per_key
+from .scalars import scalar
 
 # Columns of a finding, the input of the issue log.
 FINDING_COLUMNS = ["issue_id", "table_name", "column_name", "record_id", "detected_value",
@@ -100,13 +101,13 @@ def winsorize(df: DataFrame, column: str, record_id: str, table: str, k: float =
     An amount above T is logged.  With ``compare='threshold'`` exactly the
     logged amounts are capped; with ``compare='rounded'`` every amount above
     the rounded cap is capped, which can include an amount between the cap
-    and T.  T is one row, computed once and broadcast.
+    and T.  T is a one-row aggregate, computed once and planned as a literal.
     """
-    stats = sigma_threshold(df, column, k)
+    t = scalar(sigma_threshold(df, column, k))
     v = amount(column)
-    cap = F.round(F.col("_t"), scale).cast(AMOUNT_TYPE)
-    joined = df.crossJoin(F.broadcast(stats)).withColumns({
-        "_v": v, "_cap": cap, "_logged": F.coalesce(v > F.col("_t"), F.lit(False))})
+    cap = F.round(t, scale).cast(AMOUNT_TYPE)
+    joined = df.withColumns({"_t": t, "_v": v, "_cap": cap,
+                             "_logged": F.coalesce(v > t, F.lit(False))})
     if compare == "threshold":
         changed = F.col("_logged")
     elif compare == "rounded":
@@ -143,9 +144,9 @@ def cap_ratio(df: DataFrame, column: str, base: str, record_id: str, table: str,
     frame = df.withColumns({"_v": v, "_limit": limit, "_changed": changed})
     if detect == "sigma":
         sv = v.cast("double")
-        stats = df.agg((F.avg(sv) + F.lit(k) * F.stddev_samp(sv)).alias("_f"))
-        frame = frame.crossJoin(F.broadcast(stats)).withColumn(
-            "_logged", F.coalesce(F.col("_v").cast("double") > F.col("_f"), F.lit(False)))
+        f = scalar(df.agg((F.avg(sv) + F.lit(k) * F.stddev_samp(sv)).alias("_f")))
+        frame = frame.withColumn("_logged",
+                                 F.coalesce(F.col("_v").cast("double") > f, F.lit(False)))
     elif detect == "ratio":
         frame = frame.withColumn("_logged", F.col("_changed"))
     else:

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from ..functions.text import LATIN_ACCENTED, LATIN_BASE, PT_ACCENTED
 from ..operators import profile as P
+from ..operators.scalars import scalar
 from ..sources.landing import RAW_TABLES, landed_lines, read_table
 from .layers import ingest_all, stage_as_folder
 from .store import RunStore
@@ -295,14 +296,12 @@ def profile_key_skew(spark: SparkSession, folder: str, k: int = 10) -> DataFrame
     frames = []
     for t, c in _SKEW_COLUMNS:
         lines = landed_lines(spark, folder, t, [c], [])
-        total = P.row_count(lines).withColumnRenamed("row_count", "_total")
+        total = scalar(P.row_count(lines))
         top = P.top_values(lines, c, k)
-        ranked = (top.crossJoin(F.broadcast(total))
-                  .select(F.row_number().over(
-                              Window.orderBy(F.desc("row_count"), F.asc("key_value")))
-                          .alias("rank"),
-                          "key_value", "row_count",
-                          (F.col("row_count") / F.col("_total")).alias("share")))
+        ranked = top.select(
+            F.row_number().over(Window.orderBy(F.desc("row_count"), F.asc("key_value")))
+            .alias("rank"), "key_value", "row_count",
+            (F.col("row_count") / total).alias("share"))
         frames.append(_tag(ranked, table_name=t, column_name=c))
     return _union(frames).select("table_name", "column_name", "rank", "key_value",
                                  "row_count", "share")
