@@ -173,16 +173,20 @@ def prune_to_fixpoint(frames: dict[str, DataFrame],
     """Apply semi joins ``(child, child_key, parent, parent_key)`` until nothing changes.
 
     Each round runs the links in order on the current frames, then writes
-    every frame to the checkpoint folder so the plan does not grow round by
-    round, and compares row counts (scalars) with the round before.
+    every frame that lost rows to a link (a child) to the checkpoint folder,
+    so the plan does not grow round by round, and compares their row counts
+    (scalars) with the round before.  Frames that are only parents never
+    change and are read as they are.
     """
     current = dict(frames)
-    counts = {name: None for name in current}
+    children = list(dict.fromkeys(child for child, _, _, _ in links))
+    counts = {name: None for name in children}
     for _ in range(max_rounds):
         for child, ck, parent, pk in links:
             current[child] = keep_matched(current[child], key_set(current[parent], pk), ck)
-        current = {name: materialize(df, f"fixpoint-{name}") for name, df in current.items()}
-        new_counts = {name: df.count() for name, df in current.items()}
+        for name in children:
+            current[name] = materialize(current[name], f"fixpoint-{name}")
+        new_counts = {name: current[name].count() for name in children}
         if new_counts == counts:
             return current
         counts = new_counts

@@ -13,7 +13,7 @@ from ..operators import rules as R
 from ..operators.constraints import constraint_violations
 from ..sources.landing import read_table
 from .context import lines
-from .store import RunStore
+from .store import RunStore, with_appended
 
 ITEMS, PAYMENTS = "order_items_staging", "payments_staging"
 
@@ -38,9 +38,10 @@ def append_issue_log(spark: SparkSession, folder: str) -> DataFrame:
     found = R.nullify_non_positive(lines(spark, folder, "order_items_raw"), "price", "order_id",
                                    ITEMS, "I006").issues.withColumn("status", F.lit("OPEN"))
     store = RunStore(spark, label="append-issue-log")
-    log = store.write(read_table(spark, folder, "issue_log"), "issue_log")
+    log = read_table(spark, folder, "issue_log")
     rows = A.log_rows(found, _catalog(spark, folder), A.next_id(log, "issue_log_id"))
-    out = store.append(A.append_issues(log, rows), "issue_log")
+    store.append(A.append_issues(log, rows), "issue_log_appended")
+    out = with_appended(store, log, "issue_log")
     return out.select("issue_log_id", "issue_id", "table_name", "column_name", "record_id",
                       "detected_value", "severity", "status", "detected_at")
 
@@ -61,9 +62,10 @@ def register_orphans(spark: SparkSession, folder: str) -> DataFrame:
                             "product_id", "order_id", ITEMS, "products_staging")
     found = result.orphans.withColumn("status", F.lit("OPEN"))
     store = RunStore(spark, label="register-orphans")
-    registry = store.write(read_table(spark, folder, "orphan_records"), "orphan_records")
+    registry = read_table(spark, folder, "orphan_records")
     rows = A.registry_rows(found, A.next_id(registry, "orphan_id"))
-    out = store.append(A.append_orphans(registry, rows), "orphan_records")
+    store.append(A.append_orphans(registry, rows), "orphan_records_appended")
+    out = with_appended(store, registry, "orphan_records")
     return out.select("orphan_id", "parent_table", "parent_column", "child_table",
                       "child_column", "child_record_id", "missing_parent_id", "status")
 

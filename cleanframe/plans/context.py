@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from ..operators import audit as A
 from ..operators.rules import Result
 from ..sources.landing import landed_lines, read_table
-from .store import RunStore, record_step
+from .store import RunStore, record_step, with_appended
 
 
 def lines(spark: SparkSession, folder: str, table: str) -> DataFrame:
@@ -24,21 +24,22 @@ def persist(spark: SparkSession, folder: str, label: str, table: str, result: Re
     """Write a step's repaired tables and audit rows into a new run folder.
 
     The run starts from the folder's issue log, orphan registry and catalog
-    (amended so every code the rules log is present).  ``log_update``
-    changes the starting log, such as resolving issues the step closes;
-    ``more`` holds the results of further tables the same step repairs.
+    (amended so every code the rules log is present) and writes only the
+    rows it appends.  ``log_update`` changes the starting log, such as
+    resolving issues the step closes, and writes that new version; ``more``
+    holds the results of further tables the same step repairs.
     """
     store = RunStore(spark, label=label)
-    old_log = read_table(spark, folder, "issue_log")
-    log = store.write(log_update(old_log) if log_update else old_log, "issue_log")
-    registry = (store.write(read_table(spark, folder, "orphan_records"), "orphan_records")
-                if with_registry else None)
+    log = read_table(spark, folder, "issue_log")
+    if log_update:
+        log = store.write(log_update(log), "issue_log_updated")
+    registry = read_table(spark, folder, "orphan_records") if with_registry else None
     catalog = store.write(A.upsert_catalog(read_table(spark, folder, "issue_reference")),
                           "issue_reference")
     for name, res in {table: result, **(more or {})}.items():
-        record_step(store, name, res, log, registry, catalog)
-        log = store.read("issue_log")
-        registry = store.read("orphan_records") if registry is not None else None
+        record_step(store, name, res, with_appended(store, log, "issue_log"),
+                    with_appended(store, registry, "orphan_records")
+                    if registry is not None else None, catalog)
     return store
 
 

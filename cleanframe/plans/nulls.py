@@ -37,10 +37,10 @@ def _flag_nulls(spark: SparkSession, folder: str, fields: dict, issue_id: str,
         R.null_fields(lines(spark, folder, raw), cols, key, f"{ENTITIES[raw]}_staging",
                       issue_id).issues for raw, (cols, key) in fields.items()])
     store = RunStore(spark, label=label)
-    log = store.write(read_table(spark, folder, "issue_log"), "issue_log")
+    log = read_table(spark, folder, "issue_log")
     catalog = A.upsert_catalog(read_table(spark, folder, "issue_reference"))
     rows = A.log_rows(found, catalog, A.next_id(log, "issue_log_id"))
-    store.append(A.append_issues(log, rows), "issue_log")
+    store.append(A.append_issues(log, rows), "issue_log_appended")
     return found.select("table_name", "column_name", "record_id", "source_file", "source_line",
                         "issue_id", F.col("status"))
 

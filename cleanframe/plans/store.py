@@ -50,19 +50,21 @@ def record_step(store: RunStore, table: str, result: Result, log: DataFrame,
                 run_ts: dt.datetime = DEFAULT_RUN_TS) -> None:
     """Persist one rule: the repaired table, its log rows and registry rows.
 
-    ``log`` and ``registry`` are the stored audit tables so far; new rows are
-    appended with fresh ids and only when their guard key is new.
+    ``log`` and ``registry`` are the audit tables as they stand.  New rows
+    get fresh ids and are written only when their guard key is new, into
+    the run's ``issue_log_appended`` and ``orphan_records_appended`` tables:
+    old rows are never rewritten.
     """
     store.write(result.data, table, mode="overwrite")
     if result.issues is not None:
         rows = A.log_rows(result.issues, catalog, A.next_id(log, "issue_log_id"), run_ts)
-        store.append(A.append_issues(log, rows), "issue_log")
+        store.append(A.append_issues(log, rows), "issue_log_appended")
     if result.orphans is not None and registry is not None:
         rows = A.registry_rows(result.orphans, A.next_id(registry, "orphan_id"), run_ts)
-        store.append(A.append_orphans(registry, rows), "orphan_records")
+        store.append(A.append_orphans(registry, rows), "orphan_records_appended")
 
 
-def seed_audit(store: RunStore, folder_tables: dict[str, DataFrame]) -> None:
-    """Copy the audit state a run starts from into its folder."""
-    for name in ("issue_log", "orphan_records"):
-        store.write(folder_tables[name], name)
+def with_appended(store: RunStore, base: DataFrame, name: str) -> DataFrame:
+    """An audit table as it stands: its stored rows plus the rows this run appended."""
+    appended = f"{name}_appended"
+    return base.unionByName(store.read(appended)) if store.exists(appended) else base
