@@ -172,20 +172,19 @@ def prune_to_fixpoint(frames: dict[str, DataFrame],
                       max_rounds: int = 100) -> dict[str, DataFrame]:
     """Apply semi joins ``(child, child_key, parent, parent_key)`` until nothing changes.
 
-    Each round runs the links in order on the current frames, then writes
-    every frame that lost rows to a link (a child) to the checkpoint folder,
-    so the plan does not grow round by round, and compares their row counts
-    (scalars) with the round before.  Frames that are only parents never
-    change and are read as they are.
+    Each link's result is written to the checkpoint folder as soon as it is
+    computed, so no chain of joins is ever recomputed and the plan does not
+    grow round by round.  After each round the children's row counts
+    (scalars) are compared with the round before.  Frames that are only
+    parents never change and are read as they are.
     """
     current = dict(frames)
     children = list(dict.fromkeys(child for child, _, _, _ in links))
     counts = {name: None for name in children}
     for _ in range(max_rounds):
         for child, ck, parent, pk in links:
-            current[child] = keep_matched(current[child], key_set(current[parent], pk), ck)
-        for name in children:
-            current[name] = materialize(current[name], f"fixpoint-{name}")
+            kept = keep_matched(current[child], key_set(current[parent], pk), ck)
+            current[child] = materialize(kept, f"fixpoint-{child}")
         new_counts = {name: current[name].count() for name in children}
         if new_counts == counts:
             return current
