@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from ..functions.values import DEFAULT_RUN_TS
 from ..operators import audit as A
 from ..operators.rules import Result
-from ..session import new_run_dir
+from ..session import new_run_dir, path_exists
 
 
 class RunStore:
@@ -27,11 +27,8 @@ class RunStore:
         return f"{self.root}/{name}"
 
     def exists(self, name: str) -> bool:
-        jvm = self.spark.sparkContext._jvm
-        conf = self.spark.sparkContext._jsc.hadoopConfiguration()
-        p = jvm.org.apache.hadoop.fs.Path(self.path(name))
-        return p.getFileSystem(conf).exists(jvm.org.apache.hadoop.fs.Path(self.path(name),
-                                                                          "_SUCCESS"))
+        """Whether a table was written completely (its commit marker is there)."""
+        return path_exists(self.spark, f"{self.path(name)}/_SUCCESS")
 
     def write(self, df: DataFrame, name: str, mode: str = "errorifexists") -> DataFrame:
         df.write.mode(mode).parquet(self.path(name))

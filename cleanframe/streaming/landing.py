@@ -19,6 +19,7 @@ from pyspark.sql.types import LongType, StringType, StructField, StructType, Tim
 
 from ..functions.values import (DEFAULT_AS_OF, DEFAULT_FLOOR, date_pair_text, key_text,
                                 valid_day)
+from ..session import is_directory
 from ..sources.files import text_schema
 from ..sources.landing import LINE_ID, LOAD_ORDER, RAW_TABLES, table_path
 
@@ -30,13 +31,6 @@ def landed_schema(table: str) -> StructType:
         StructField("loaded_at", TimestampNTZType(), True)])
 
 
-def _is_dir(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    fs = p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return fs.exists(p) and fs.getFileStatus(p).isDirectory()
-
-
 def read_landing_stream(spark: SparkSession, folder: str, table: str,
                         max_files_per_trigger: int | None = None) -> DataFrame:
     """A stream of a landed table: its folder of files, or its single file.
@@ -47,7 +41,7 @@ def read_landing_stream(spark: SparkSession, folder: str, table: str,
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     path = table_path(folder, table)
-    if _is_dir(spark, path):
+    if is_directory(spark, path):
         return reader.parquet(path)
     return reader.option("pathGlobFilter", f"{table}.parquet").parquet(folder)
 
