@@ -34,3 +34,36 @@ def test_matches_duckdb(spark, folder, job, sql):
     got = spark_rows(job(spark, path))
     assert got, "the profile found nothing on data built to have findings"
     assert_same(got, duck_rows(path, sql))
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_approx_distinct_within_five_percent(spark, folder):
+    from cleanframe.sources.landing import RAW_TABLES
+
+    from .oracle import duck
+    path = data_dir(folder)
+    got = {(r[0], r[1]): r[2] for r in J.approx_distinct_profile(spark, path).collect()}
+    con = duck(path)
+    for table, cols in RAW_TABLES.items():
+        for c in cols:
+            exact = con.execute(f"SELECT count(DISTINCT {c}) FROM {table}").fetchone()[0]
+            assert abs(got[(table, c)] - exact) <= 0.05 * exact, (table, c, got[(table, c)], exact)
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_approx_quantiles_within_one_percent_of_rank(spark, folder):
+    import math
+
+    from .oracle import duck
+    path = data_dir(folder)
+    con = duck(path)
+    for table, column, q, value in J.approx_amount_quantiles(spark, path).collect():
+        values = sorted(v for (v,) in con.execute(
+            f"SELECT TRY_CAST(trim({column}) AS DOUBLE) FROM (SELECT DISTINCT * FROM {table}) "
+            f"WHERE regexp_full_match(trim({column}), '[+-]?[0-9]+(\\.[0-9]+)?')").fetchall())
+        n = len(values)
+        target = math.ceil(q * n)
+        positions = [i + 1 for i, v in enumerate(values) if v == value]
+        assert positions, (table, column, q, value)
+        best = min(abs(p - target) for p in positions)
+        assert best <= 0.01 * n, (table, column, q, value, best, n)
