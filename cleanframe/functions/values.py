@@ -106,5 +106,9 @@ def key_text(c: str | Column) -> Column:
 
 
 def run_timestamp(ts: dt.datetime = DEFAULT_RUN_TS) -> Column:
-    """The run's time as a zone-less timestamp, like the audit columns."""
-    return F.lit(ts).cast("timestamp_ntz")
+    """The run's time as a zone-less timestamp, like the audit columns.
+
+    Built from its text, so neither the session's nor the Python process's
+    time zone can shift it.
+    """
+    return F.lit(ts.isoformat(sep=" ")).cast("timestamp_ntz")

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType, StructField, StructType, TimestampNTZType
 
 from ..functions.values import (DEFAULT_AS_OF, DEFAULT_FLOOR, date_pair_text, key_text,
-                                valid_day)
+                                run_timestamp, valid_day)
 from ..session import is_directory
 from ..sources.files import text_schema
 from ..sources.landing import LINE_ID, LOAD_ORDER, RAW_TABLES, table_path
@@ -137,7 +137,7 @@ def validate_orders_stream(stream: DataFrame, results: str, issues: str, checkpo
          .select(F.col("issue").alias("issue_id"), F.lit("orders_staging").alias("table_name"),
                  F.lit("purchased_at / delivered_at").alias("column_name"), "record_id",
                  "detected_value", F.lit("OPEN").alias("status"),
-                 F.lit(run_ts).cast("timestamp_ntz").alias("detected_at"),
+                 run_timestamp(run_ts).alias("detected_at"),
                  F.lit("DATA_CLEANING").alias("pipeline_stage"), "source_file", "source_line")
          .write.mode("overwrite").parquet(f"{issues}/batch={batch_id}"))
         batch.unpersist()
