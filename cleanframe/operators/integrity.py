@@ -1,10 +1,22 @@
 """Referential integrity: find, drop and flag orphans and childless parents.
 
-Everything here is a semi or anti join on exact key text; a NULL key never
-matches, so a child with a NULL key is an orphan.  The parent side is
-reduced to its distinct keys before joining.  Adaptive execution broadcasts
-that side when it measures small and splits partitions of a hot child key
-(a best-selling product) when it does not.
+Everything here is a join of child rows to a parent's distinct keys on
+exact key text; a NULL key never matches, so a child with a NULL key is an
+orphan.
+
+Rows with a NULL key never match, so they bypass the join altogether: in a
+shuffle they would all hash to one task.
+
+A child key can be hot: the best-selling product may sit on a third of all
+item lines, and a shuffle join would send all of them to one task.  With
+``hot_split`` the children are split first: rows of the most frequent keys
+(at most ``HOT_KEYS`` of them, found by an aggregate with a map-side
+combine and a distributed top-k) are matched against those few parent keys
+by broadcast, where every task handles its own share; the other rows take
+the shuffle join, where no key dominates.  Callers ask for it on keys that
+concentrate rows (products on items, customers on orders).  On other keys
+adaptive execution still splits a partition it finds skewed, and may
+broadcast a parent side it measures small.
 """
 
 from __future__ import annotations
@@ -24,26 +36,74 @@ def key_set(df: DataFrame, key: str, alias: str = "_key") -> DataFrame:
     return df.select(F.col(key).alias(alias)).where(F.col(alias).isNotNull()).distinct()
 
 
-def keep_matched(child: DataFrame, keys: DataFrame, child_key: str) -> DataFrame:
+# How many of the most frequent child keys are matched by broadcast.  Any key
+# holding 1% of the rows or more is among them; the broadcast side is at most
+# this many parent keys, whatever the data.
+HOT_KEYS = 100
+
+
+def hot_keys(child: DataFrame, child_key: str, k: int = HOT_KEYS) -> DataFrame:
+    """The ``k`` most frequent non-NULL keys of ``child`` as a ``_hot`` column.
+
+    Counting is an aggregate with a map-side combine, so a hot key costs one
+    row per task; the top ``k`` is a distributed take-ordered.
+    """
+    counts = (child.where(F.col(child_key).isNotNull())
+              .groupBy(F.col(child_key).alias("_hot")).agg(F.count(F.lit(1)).alias("_n")))
+    return counts.orderBy(F.desc("_n"), F.asc("_hot")).limit(k).select("_hot")
+
+
+def mark_matched(child: DataFrame, keys: DataFrame, child_key: str,
+                 hot_split: bool = False) -> DataFrame:
+    """Child rows with ``_found`` true when their key is in ``keys``, else NULL.
+
+    ``keys`` is a distinct one-column ``_key`` frame, so no row is
+    multiplied.  NULL keys skip the join.  With ``hot_split`` rows of hot
+    keys join a broadcast of the matching parent keys (at most ``HOT_KEYS``
+    rows) and the other rows take a shuffle join.
+    """
+    flagged = keys.withColumn("_found", F.lit(True))
+    nulls = (child.where(F.col(child_key).isNull())
+             .withColumn("_found", F.lit(None).cast("boolean")))
+    present = child.where(F.col(child_key).isNotNull())
+    if not hot_split:
+        marked = present.join(flagged, present[child_key] == flagged["_key"], "left")
+        return marked.drop("_key").unionByName(nulls)
+    hot = F.broadcast(hot_keys(present, child_key))
+    on_hot = present[child_key] == hot["_hot"]
+    hot_rows = present.join(hot, on_hot, "left_semi")
+    cold_rows = present.join(hot, on_hot, "left_anti")
+    hot_parents = F.broadcast(flagged.join(hot, flagged["_key"] == hot["_hot"], "left_semi"))
+    marked_hot = hot_rows.join(hot_parents, hot_rows[child_key] == hot_parents["_key"], "left")
+    marked_cold = cold_rows.join(flagged, cold_rows[child_key] == flagged["_key"], "left")
+    return marked_hot.unionByName(marked_cold).drop("_key").unionByName(nulls)
+
+
+def keep_matched(child: DataFrame, keys: DataFrame, child_key: str,
+                 hot_split: bool = False) -> DataFrame:
     """Child rows whose key is in ``keys`` (a one-column ``_key`` frame)."""
-    return child.join(keys, child[child_key] == keys["_key"], "left_semi")
+    if not hot_split:
+        present = child.where(F.col(child_key).isNotNull())
+        return present.join(keys, present[child_key] == keys["_key"], "left_semi")
+    return (mark_matched(child, keys, child_key, hot_split).where(F.col("_found"))
+            .drop("_found"))
 
 
-def drop_matched(child: DataFrame, keys: DataFrame, child_key: str) -> DataFrame:
+def drop_matched(child: DataFrame, keys: DataFrame, child_key: str,
+                 hot_split: bool = False) -> DataFrame:
     """Child rows whose key is not in ``keys``; NULL keys are kept."""
-    return child.join(keys, child[child_key] == keys["_key"], "left_anti")
+    return (mark_matched(child, keys, child_key, hot_split).where(F.col("_found").isNull())
+            .drop("_found"))
 
 
-def split_matched(child: DataFrame, keys: DataFrame,
-                  child_key: str) -> tuple[DataFrame, DataFrame]:
+def split_matched(child: DataFrame, keys: DataFrame, child_key: str,
+                  hot_split: bool = False) -> tuple[DataFrame, DataFrame]:
     """Child rows whose key is in ``keys``, and the rest (NULL keys included).
 
-    One left join marks every row; both sides are filters of it.  When both
-    are written by one job, the join and its shuffles run once.  ``keys``
-    must be distinct, so no row is multiplied.
+    Both sides are filters of one marking, so when both are written by one
+    job the joins and their shuffles run once.
     """
-    marked = (child.join(keys.withColumn("_found", F.lit(True)),
-                         child[child_key] == keys["_key"], "left").drop("_key"))
+    marked = mark_matched(child, keys, child_key, hot_split)
     kept = marked.where(F.col("_found").isNotNull()).drop("_found")
     rest = marked.where(F.col("_found").isNull()).drop("_found")
     return kept, rest
@@ -66,17 +126,19 @@ def orphan_findings(rows: DataFrame, record_id: str, child_key: str, child_table
 
 def drop_orphans(child: DataFrame, parent: DataFrame, child_key: str, parent_key: str,
                  record_id: str, child_table: str, parent_table: str,
-                 spare: DataFrame | None = None, report_spared: bool = True) -> Result:
+                 spare: DataFrame | None = None, report_spared: bool = True,
+                 hot_split: bool = False) -> Result:
     """Remove children whose key has no parent; log and register each, resolved.
 
     ``spare`` holds keys (column ``_key``) of parents removed earlier in the
     run.  Their children are induced orphans: they are neither deleted nor
     resolved here, and are logged and registered as OPEN unless
     ``report_spared`` is false (when an earlier step already flagged them).
+    ``hot_split`` matches the most frequent child keys by broadcast.
     """
     parents = key_set(parent, parent_key)
     if spare is None:
-        kept, missing = split_matched(child, parents, child_key)
+        kept, missing = split_matched(child, parents, child_key, hot_split)
         issues, orphans = orphan_findings(missing, record_id, child_key, child_table,
                                           parent_table, parent_key)
         return Result(data=kept, issues=issues, orphans=orphans, changes=missing)
@@ -169,7 +231,8 @@ def cascade(parent: DataFrame, children: dict[str, DataFrame], key: str) -> dict
 
 def prune_to_fixpoint(frames: dict[str, DataFrame],
                       links: Sequence[tuple[str, str, str, str]],
-                      max_rounds: int = 100) -> dict[str, DataFrame]:
+                      max_rounds: int = 100,
+                      hot_split_keys: Sequence[str] = ()) -> dict[str, DataFrame]:
     """Apply semi joins ``(child, child_key, parent, parent_key)`` until nothing changes.
 
     Each link's result is written to the checkpoint folder as soon as it is
@@ -183,7 +246,8 @@ def prune_to_fixpoint(frames: dict[str, DataFrame],
     counts = {name: None for name in children}
     for _ in range(max_rounds):
         for child, ck, parent, pk in links:
-            kept = keep_matched(current[child], key_set(current[parent], pk), ck)
+            kept = keep_matched(current[child], key_set(current[parent], pk), ck,
+                                hot_split=ck in hot_split_keys)
             current[child] = materialize(kept, f"fixpoint-{child}")
         new_counts = {name: current[name].count() for name in children}
         if new_counts == counts:

@@ -30,7 +30,7 @@ def drop_items_unknown_product(spark: SparkSession, folder: str) -> DataFrame:
     """Item lines whose product is unknown: removed, logged (I011) and registered."""
     result = I.drop_orphans(lines(spark, folder, "order_items_raw"),
                             read_table(spark, folder, "products_raw"), "product_id",
-                            "product_id", "order_id", ITEMS, PRODUCTS)
+                            "product_id", "order_id", ITEMS, PRODUCTS, hot_split=True)
     persist(spark, folder, "drop-unknown-products", ITEMS, result, with_registry=True)
     return _orphan_rows(result.changes, "order_id", "product_id")
 
@@ -38,7 +38,8 @@ def drop_items_unknown_product(spark: SparkSession, folder: str) -> DataFrame:
 def _orders_without_customer(spark: SparkSession, folder: str) -> tuple[DataFrame, I.Result]:
     orders = lines(spark, folder, "orders_raw")
     return orders, I.drop_orphans(orders, read_table(spark, folder, "customers_raw"),
-                                  "customer_id", "customer_id", "order_id", ORDERS, CUSTOMERS)
+                                  "customer_id", "customer_id", "order_id", ORDERS, CUSTOMERS,
+                                  hot_split=True)
 
 
 def drop_orders_unknown_customer(spark: SparkSession, folder: str) -> DataFrame:
@@ -89,7 +90,7 @@ def flag_induced_orphans(spark: SparkSession, folder: str) -> DataFrame:
 def _surviving_items(spark: SparkSession, folder: str) -> DataFrame:
     items = lines(spark, folder, "order_items_raw")
     products = I.key_set(read_table(spark, folder, "products_raw"), "product_id")
-    return I.keep_matched(items, products, "product_id")
+    return I.keep_matched(items, products, "product_id", hot_split=True)
 
 
 def flag_childless_orders(spark: SparkSession, folder: str) -> DataFrame:
@@ -134,7 +135,7 @@ def cascade_delete_children(spark: SparkSession, folder: str) -> DataFrame:
     items = _surviving_items(spark, folder)
     orders = I.keep_matched(read_table(spark, folder, "orders_raw"),
                             I.key_set(read_table(spark, folder, "customers_raw"), "customer_id"),
-                            "customer_id")
+                            "customer_id", hot_split=True)
     orders = I.drop_childless(orders, items, "order_id")
     results = I.cascade(orders, {ITEMS: items, PAYMENTS: lines(spark, folder, "payments_raw")},
                         "order_id")
@@ -160,7 +161,7 @@ def cascade_orphans_to_fixpoint(spark: SparkSession, folder: str) -> DataFrame:
              ("items", "order_id", "orders", "order_id"),
              ("orders", "order_id", "items", "order_id"),
              ("payments", "order_id", "orders", "order_id")]
-    left = I.prune_to_fixpoint(frames, links)
+    left = I.prune_to_fixpoint(frames, links, hot_split_keys=["customer_id", "product_id"])
 
     def per_order(name: str, alias: str) -> DataFrame:
         return left[name].groupBy("order_id").agg(F.count(F.lit(1)).alias(alias))
