@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from ..functions.values import key_text
 from ..operators import audit as A
 from ..operators import integrity as I
+from ..session import materialize
 from ..sources.landing import read_table
 from .context import lines, persist
 
@@ -88,9 +89,11 @@ def flag_induced_orphans(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def _surviving_items(spark: SparkSession, folder: str) -> DataFrame:
+    """Item lines whose product exists, written once: several outputs read them."""
     items = lines(spark, folder, "order_items_raw")
     products = I.key_set(read_table(spark, folder, "products_raw"), "product_id")
-    return I.keep_matched(items, products, "product_id", hot_split=True)
+    return materialize(I.keep_matched(items, products, "product_id", hot_split=True),
+                       "surviving-items")
 
 
 def flag_childless_orders(spark: SparkSession, folder: str) -> DataFrame:
