@@ -259,7 +259,7 @@ ISSUE_RESOLUTION_TIMES_SQL = (
     "max(CASE WHEN status = 'RESOLVED' THEN epoch(resolved_at - detected_at) / 86400.0 END) "
     "FROM issue_log GROUP BY issue_id")
 
-def _checks_sql(table: str, not_null: list[str], unique: list[str],
+def _constraint_sql(table: str, not_null: list[str], unique: list[str],
                 lengths: dict[str, int], allowed: dict[str, list[str]]) -> list[str]:
     out = [f"SELECT '{table}', '{c}', 'not_null', count_if({c} IS NULL)::BIGINT AS v FROM {table}"
            for c in not_null]
@@ -275,7 +275,7 @@ def _checks_sql(table: str, not_null: list[str], unique: list[str],
 
 
 CHECK_AUDIT_CONSTRAINTS_SQL = "SELECT * FROM (" + " UNION ALL ".join(
-    _checks_sql("issue_reference", ["issue_code"], ["issue_code", "issue_type"], {},
+    _constraint_sql("issue_reference", ["issue_code"], ["issue_code", "issue_type"], {},
                 {"severity": _SEVERITIES})
-    + _checks_sql("issue_log", _LOG_NOT_NULL, ["issue_log_id"], _LOG_LENGTHS, {})
-    + _checks_sql("orphan_records", _REG_NOT_NULL, ["orphan_id"], _REG_LENGTHS, {})) + ") WHERE v > 0"
+    + _constraint_sql("issue_log", _LOG_NOT_NULL, ["issue_log_id"], _LOG_LENGTHS, {})
+    + _constraint_sql("orphan_records", _REG_NOT_NULL, ["orphan_id"], _REG_LENGTHS, {})) + ") WHERE v > 0"
