@@ -310,6 +310,17 @@ def link_sets(docs: DataFrame, index: DataFrame, order: Order, percent: int) ->
     return components(links.unionByName(later))
 
 
+def _grouped(docs: DataFrame, key: str, text: str, percent: int) -> DataFrame:
+    """Every row's doc, body, n and root, the id of its group; NULL for texts without words."""
+    docs = docs.select(F.col(key).cast("long").alias("doc"), F.xxhash64(F.col(text)).alias("body"),
+                       F.col(text).alias("text"))
+    order = Order(frequent_shingles(docs))
+    index = indexed_sets(docs, order, percent)
+    roots = link_sets(docs, index, order, percent).withColumnRenamed("id", "key")
+    return (index.select("doc", "body", "n", "key").join(roots, "key", "left")
+            .select("doc", "body", "n", F.coalesce("root", "key").alias("root")))
+
+
 def near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text",
                     percent: int = PERCENT) -> DataFrame:
     """For every row of ``docs``: key, n_shingles and component_id.
@@ -320,21 +331,30 @@ def near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text",
     document without words links with nothing.  Rows with a NULL key take
     part, and have a NULL component unless linked with others.
     """
-    docs = docs.select(F.col(key).cast("long").alias("doc"), F.xxhash64(F.col(text)).alias("body"),
-                       F.col(text).alias("text"))
-    order = Order(frequent_shingles(docs))
-    index = indexed_sets(docs, order, percent)
-    roots = link_sets(docs, index, order, percent)
-    first = (index.where("key is not null").groupBy("key").agg(F.min("doc").alias("doc"))
-             .join(roots.withColumnRenamed("id", "key"), "key", "left"))
-    linked = first.where("root is not null").groupBy("root").agg(F.min("doc").alias("first"))
-    groups = (first.join(linked, "root", "left")
-              .select("key", F.coalesce("first", "doc").alias("component_id")))
-    return (index.select("doc", "n", "key").join(groups, "key", "left")
+    rows = _grouped(docs, key, text, percent)
+    first = (rows.where("root is not null").groupBy("root")
+             .agg(F.min("doc").alias("component_id")))
+    return (rows.join(first, "root", "left")
             .select(F.col("doc").alias(key), F.col("n").alias("n_shingles"),
                     F.coalesce("component_id", "doc").alias("component_id")))
 
 
+def drop_near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text",
+                         percent: int = PERCENT) -> DataFrame:
+    """``docs`` with one document of each near-duplicate group, that of the smallest key.
+
+    Documents without words are in no group and all stay.
+    """
+    first = (_grouped(docs, key, text, percent).where("root is not null")
+             .groupBy("root").agg(F.min(F.struct("doc", "body")).alias("first"))
+             .select(F.col("first.doc").alias("_first_doc"), F.col("first.body").alias("_body")))
+    has_words = F.coalesce(F.col(text).rlike(r"[^\x20\x09-\x0D]"), F.lit(False))
+    kept = (docs.where(has_words).withColumn("_body", F.xxhash64(F.col(text))).join(first, "_body")
+            .where(F.col(key).cast("long").eqNullSafe(F.col("_first_doc")))
+            .dropDuplicates(["_body"]).select(docs.columns))
+    return kept.unionByName(docs.where(~has_words))
+
+
 def group_documents(spark: SparkSession, folder: str) -> DataFrame:
     """The near-duplicate group of every document."""
     return near_duplicates(spark.read.parquet(f"{folder}/documents.parquet"))
