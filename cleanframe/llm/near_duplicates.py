@@ -3,7 +3,8 @@
 A document is the set of its five-word shingles, in one global order with rare
 shingles first.  Two sets as similar as asked for share a shingle within the
 first fifth or so of each, so an index of those prefixes finds every
-candidate.  Candidates are compared in blocks: the sets of a block form a
+candidate.  A short sketch of each set bounds the overlap of a pair and clears most
+candidates.  The others are compared in blocks: the sets of a block form a
 prefix tree, which each other set walks once.  Paths share the
 overlap counted so far, and a subtree is left as soon as the shingles
 remaining cannot reach the overlap needed.
@@ -33,6 +34,7 @@ PERCENT = 80              # least similarity
 FREQUENT = 1 << 17        # most frequent shingles, which come last in the global order
 COUNTED_TOGETHER = 1 << 22
 BLOCK = 128               # sets per prefix tree, about
+SKETCH_BITS = 1024
 
 
 def least_overlap(sizes, percent: int):
@@ -73,6 +75,16 @@ def set_key(shingles: np.ndarray) -> int:
     return int(mix(total).view(np.int64)[0])
 
 
+def sketch(shingles: np.ndarray) -> bytes:
+    """One bit per hash value modulo ``SKETCH_BITS``: whether an odd number of shingles has it.
+
+    Every bit in which two sketches differ takes a shingle that only one of the sets has.
+    """
+    counts = np.bincount((shingles & np.uint64(SKETCH_BITS - 1)).astype(np.int64),
+                         minlength=SKETCH_BITS)
+    return np.packbits(counts & 1).tobytes()
+
+
 def frequent_shingles(docs: DataFrame) -> np.ndarray:
     """The most frequent shingles of all documents, rarest first.
 
@@ -128,23 +140,25 @@ def indexed_sets(docs: DataFrame, order: Order, percent: int) -> DataFrame:
     def index(batches):
         for batch in batches:
             for first, sets in _sets(batch.column("text")):
-                keys, shingles, places = [], [], []
+                keys, shingles, places, sketches = [], [], [], []
                 for found in sets:
                     head = order.apply(found)[:prefix_length(len(found), percent)]
                     at = np.flatnonzero(may_hold(known, head)) if len(found) else head
                     keys.append(set_key(found) if len(found) else None)
                     shingles.append(head[at.astype(np.int64)].view(np.int64))
                     places.append(at.astype(np.int32))
+                    sketches.append(sketch(found))
                 part = batch.slice(first, len(sets))
                 yield pa.RecordBatch.from_arrays(
-                    [part.column("doc"), part.column("body"),
+                    [part.column("doc"), part.column("row"),
                      pa.array([len(s) for s in sets], pa.int64()), pa.array(keys, pa.int64()),
-                     pa.array(shingles, pa.list_(pa.int64())), pa.array(places, pa.list_(pa.int32()))],
-                    ["doc", "body", "n", "key", "shingles", "places"])
+                     pa.array(shingles, pa.list_(pa.int64())), pa.array(places, pa.list_(pa.int32())),
+                     pa.array(sketches, pa.binary())],
+                    ["doc", "row", "n", "key", "shingles", "places", "sketch"])
 
     return materialize(docs.mapInArrow(
-        index, "doc long, body long, n long, key long, shingles array<long>, places array<int>"),
-        "shingle-index")
+        index, "doc long, row long, n long, key long, shingles array<long>, places array<int>, "
+               "sketch binary"), "shingle-index")
 
 
 class PrefixTree:
@@ -189,59 +203,94 @@ class PrefixTree:
 
 
 def sets_of(docs: DataFrame, wanted: DataFrame, order: Order) -> DataFrame:
-    """(key, path) of the sets in ``wanted`` (key, body), read again from their texts."""
-    known = bitmap_of(wanted, "body")
+    """(key, path) of the documents whose ``row`` is in ``wanted``, and of a few others."""
+    known = bitmap_of(wanted, "row")
 
     def read(batches):
         for batch in batches:
-            bodies = batch.column("body").to_numpy().view(np.uint64)
-            few = batch.filter(pa.array(may_hold(known, bodies)))
+            rows = batch.column("row").to_numpy().view(np.uint64)
+            few = batch.filter(pa.array(may_hold(known, rows)))
             for _, sets in _sets(few.column("text")):
                 sets = {set_key(s): order.apply(s)[::-1].tobytes() for s in sets if len(s)}
                 yield pa.RecordBatch.from_arrays(
                     [pa.array(list(sets), pa.int64()), pa.array(list(sets.values()), pa.binary())],
                     ["key", "path"])
 
-    found = docs.select("body", "text").mapInArrow(read, "key long, path binary")
-    return materialize(found.join(wanted.select("key").distinct(), "key", "left_semi")
-                       .dropDuplicates(["key"]), "shingle-sets")
+    return docs.select("row", "text").mapInArrow(read, "key long, path binary")
 
 
-def compare(members: DataFrame, probes: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """Links (a, b) between the probes and members of each block, at least one per group.
+def _parts(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[int, int, Iterator[tuple]]]:
+    """Rows sorted by block and role, as (block, role, rows) one after the other."""
+    rows = (row for batch in batches for row in zip(*(c.to_pylist() for c in batch.columns)))
+    return ((*at, part) for at, part in groupby(rows, key=lambda r: r[:2]))
 
-    Both have block, key and group.  The members of a block are held as a tree, its
-    probes are streamed past it.
-    """
-    def walk(batches):
-        tree, block, waiting = None, None, []
 
-        def rows():
-            for batch in batches:
-                yield from zip(*(c.to_pylist() for c in batch.columns))
+def plausible(both: DataFrame, percent: int) -> DataFrame:
+    """The rows of ``both`` whose sketch allows a match with the other role in their block.
 
-        links = []
-        for (at, is_probe), part in groupby(rows(), key=lambda r: r[:2]):
-            if not is_probe:
-                waiting = [(k, g, np.frombuffer(p, np.uint64)) for _, _, k, g, p in part]
-                tree, block = PrefixTree(waiting), at
+    Rows have block, role (0 for members, 1 for probes), key, group, n and sketch.
+    """
+    def check(batches):
+        members, block = [], None
+        for at, role, part in _parts(batches):
+            if role == 0:
+                members, block = list(part), at
+                groups = np.array([m[3] for m in members])
+                sizes = np.array([m[4] for m in members])
+                bits = np.frombuffer(b"".join(m[5] for m in members), np.uint64)
+                bits = bits.reshape(len(members), -1)
+                met = np.zeros(len(members), dtype=bool)
                 continue
             if at != block:
                 continue
-            for _, _, key, group, path in part:
-                links += [(key, other) for other in tree.matches(
-                    key, group, np.frombuffer(path, np.uint64), percent)]
-                if len(links) > 10_000:
-                    yield pa.RecordBatch.from_pylist([{"a": a, "b": b} for a, b in links])
-                    links = []
-        if links:
-            yield pa.RecordBatch.from_pylist([{"a": a, "b": b} for a, b in links])
+            kept = []
+            for _, _, key, group, n, found in part:
+                differ = np.bitwise_count(bits ^ np.frombuffer(found, np.uint64)).sum(1, dtype=int)
+                near = ((groups != group) & (100 * np.minimum(sizes, n) >= percent * np.maximum(sizes, n))
+                        & (sizes + n - differ >= 2 * least_overlap(sizes + n, percent)))
+                if near.any():
+                    met |= near
+                    kept.append((at, 1, key, group))
+            kept += [m[:4] for m, hit in zip(members, met) if hit]
+            if kept:
+                yield pa.RecordBatch.from_arrays([pa.array(c, pa.int64()) for c in zip(*kept)],
+                                                 ["block", "role", "key", "group"])
 
-    both = (members.select("block", F.lit(0).alias("role"), "key", "group")
-            .unionByName(probes.select("block", F.lit(1).alias("role"), "key", "group"))
-            .join(sets, "key").select("block", "role", "key", "group", "path"))
     return (both.repartition("block").sortWithinPartitions("block", "role")
-            .mapInArrow(walk, "a long, b long"))
+            .mapInArrow(check, "block long, role long, key long, group long"))
+
+
+def compare(docs: DataFrame, members: DataFrame, probes: DataFrame, sets: DataFrame, order: Order,
+            percent: int) -> DataFrame:
+    """Links (a, b) between the probes and members of each block, at least one per group.
+
+    Both have block, key and group.  The members of a block are held as a tree, its
+    probes are streamed past it.
+    """
+    def walk(batches):
+        tree, block, links = None, None, []
+        for at, role, part in _parts(batches):
+            paths = ((key, group, np.frombuffer(path, np.uint64)) for *_, key, group, path in part)
+            if role == 0:
+                tree, block = PrefixTree(list(paths)), at
+            elif at == block:
+                for key, group, path in paths:
+                    links += [(key, other) for other in tree.matches(key, group, path, percent)]
+        if links:
+            yield pa.RecordBatch.from_arrays([pa.array(c, pa.int64()) for c in zip(*links)],
+                                             ["a", "b"])
+
+    both = (members.select("block", F.lit(0).cast("long").alias("role"), "key", "group")
+            .unionByName(probes.select("block", F.lit(1).cast("long").alias("role"), "key", "group")))
+    left = materialize(plausible(both.join(sets.select("key", "n", "sketch"), "key")
+                                 .select("block", "role", "key", "group", "n", "sketch"), percent),
+                       "plausible-pairs")
+    wanted = sets.select("key", "row").join(left.select("key").distinct(), "key", "left_semi")
+    return materialize(
+        left.join(sets_of(docs, wanted, order), "key")
+        .select("block", "role", "key", "group", "path")
+        .repartition("block").sortWithinPartitions("block", "role")
+        .mapInArrow(walk, "a long, b long"), "set-links")
 
 
 def _may_reach(n, rest, other_n, other_rest, percent: int):
@@ -252,28 +301,24 @@ def _may_reach(n, rest, other_n, other_rest, percent: int):
 
 def link_sets(docs: DataFrame, index: DataFrame, order: Order, percent: int) -> DataFrame:
     """(id, root) of every set that is connected to another one."""
-    sets = (index.where("key is not null").groupBy("key")
-            .agg(F.min(F.struct("body", "n", "shingles", "places")).alias("s"))
-            .select("key", "s.*"))
-    shared = materialize(
-        sets.select("key", "body", "n", F.explode(F.arrays_zip("shingles", "places")).alias("e"))
-        .select("key", "body", "n", F.col("e.shingles").alias("shingle"),
-                (F.col("n") - F.col("e.places")).alias("rest")), "shared-shingles")
+    sets = materialize(
+        index.where("key is not null").groupBy("key")
+        .agg(F.min(F.struct("row", "n", "shingles", "places", "sketch")).alias("s"))
+        .select("key", "s.*"), "distinct-sets")
+    shared = (sets.select("key", "n", F.explode(F.arrays_zip("shingles", "places")).alias("e"))
+              .select("key", "n", F.col("e.shingles").alias("shingle"),
+                      (F.col("n") - F.col("e.places")).alias("rest")))
 
     # First each set meets the one set that stands for a shingle they share.
-    hubs = (shared.groupBy("shingle").agg(F.min(F.struct("key", "n", "rest", "body")).alias("hub")))
+    hubs = shared.groupBy("shingle").agg(F.min(F.struct("key", "n", "rest")).alias("hub"))
     met = materialize(
         shared.join(hubs, "shingle").where(F.col("key") != F.col("hub.key"))
         .where(_may_reach(F.col("n"), F.col("rest"), F.col("hub.n"), F.col("hub.rest"), percent))
-        .select("key", "body", F.col("hub.key").alias("hub"), F.col("hub.body").alias("hub_body"))
-        .distinct(), "first-meetings")
-    wanted = met.select("key", "body").unionByName(
-        met.select(F.col("hub").alias("key"), F.col("hub_body").alias("body"))).distinct()
-    links = materialize(compare(
-        met.select(F.col("hub").alias("block"), F.col("hub").alias("key"),
-                   F.col("hub").alias("group")).distinct(),
-        met.select(F.col("hub").alias("block"), "key", F.col("key").alias("group")),
-        sets_of(docs, wanted, order), percent), "first-links")
+        .select("key", F.col("hub.key").alias("hub")).distinct(), "first-meetings")
+    hub = F.col("hub").alias("block")
+    links = compare(docs, met.select(hub, F.col("hub").alias("key"), F.col("hub").alias("group"))
+                    .distinct(), met.select(hub, "key", F.col("key").alias("group")),
+                    sets, order, percent)
     roots = components(links)
 
     # Then sets still apart meet in blocks of sets that met the same one.
@@ -282,7 +327,7 @@ def link_sets(docs: DataFrame, index: DataFrame, order: Order, percent: int) ->
               .select("key", F.coalesce("root", "key").alias("group"),
                       F.coalesce("root", "hub").alias("family")))
     placed = (shared.join(family, "key", "left")
-              .select("key", "body", "n", "shingle", "rest", F.coalesce("group", "key").alias("group"),
+              .select("key", "n", "shingle", "rest", F.coalesce("group", "key").alias("group"),
                       F.coalesce("family", "key").alias("family")))
     apart = placed.groupBy("shingle").agg(F.min("group").alias("g"), F.max("group").alias("h"))
     placed = materialize(placed.join(apart.where("g < h"), "shingle", "left_semi"), "sets-apart")
@@ -301,24 +346,26 @@ def link_sets(docs: DataFrame, index: DataFrame, order: Order, percent: int) ->
                & (100 * F.least("p.n", near) >= percent * F.greatest("p.n", near))
                & ((100 + percent) * F.least("p.rest", "b.left")
                   >= percent * (F.col("p.n") + F.greatest("b.least", F.col("p.n") * percent / 100))))
-        .select("p.key", "p.body", "p.group", "b.block").distinct(), "later-meetings")
-    members = materialize(placed.select("block", "key", "group", "body").distinct()
-                          .join(meetings.select("block").distinct(), "block", "left_semi"),
-                          "block-members")
-    wanted = members.select("key", "body").unionByName(meetings.select("key", "body")).distinct()
-    later = compare(members, meetings, sets_of(docs, wanted, order), percent)
-    return components(links.unionByName(later))
+        .select("p.key", "p.group", "b.block").distinct(), "later-meetings")
+    members = (placed.select("block", "key", "group").distinct()
+               .join(meetings.select("block").distinct(), "block", "left_semi"))
+    return components(links.unionByName(compare(docs, members, meetings, sets, order, percent)))
+
+
+def _row_id(key: str, text: str):
+    """A hash by which a document is found again; repeated rows share it."""
+    return F.xxhash64(F.col(key).cast("long"), F.col(text))
 
 
 def _grouped(docs: DataFrame, key: str, text: str, percent: int) -> DataFrame:
-    """Every row's doc, body, n and root, the id of its group; NULL for texts without words."""
-    docs = docs.select(F.col(key).cast("long").alias("doc"), F.xxhash64(F.col(text)).alias("body"),
+    """Every row's doc, row, n and root, the id of its group; NULL for texts without words."""
+    docs = docs.select(F.col(key).cast("long").alias("doc"), _row_id(key, text).alias("row"),
                        F.col(text).alias("text"))
     order = Order(frequent_shingles(docs))
     index = indexed_sets(docs, order, percent)
     roots = link_sets(docs, index, order, percent).withColumnRenamed("id", "key")
-    return (index.select("doc", "body", "n", "key").join(roots, "key", "left")
-            .select("doc", "body", "n", F.coalesce("root", "key").alias("root")))
+    return (index.select("doc", "row", "n", "key").join(roots, "key", "left")
+            .select("doc", "row", "n", F.coalesce("root", "key").alias("root")))
 
 
 def near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text",
@@ -346,12 +393,11 @@ def drop_near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text
     Documents without words are in no group and all stay.
     """
     first = (_grouped(docs, key, text, percent).where("root is not null")
-             .groupBy("root").agg(F.min(F.struct("doc", "body")).alias("first"))
-             .select(F.col("first.doc").alias("_first_doc"), F.col("first.body").alias("_body")))
+             .groupBy("root").agg(F.min(F.struct("doc", "row")).alias("first"))
+             .select(F.col("first.row").alias("_row")))
     has_words = F.coalesce(F.col(text).rlike(r"[^\x20\x09-\x0D]"), F.lit(False))
-    kept = (docs.where(has_words).withColumn("_body", F.xxhash64(F.col(text))).join(first, "_body")
-            .where(F.col(key).cast("long").eqNullSafe(F.col("_first_doc")))
-            .dropDuplicates(["_body"]).select(docs.columns))
+    kept = (docs.where(has_words).withColumn("_row", _row_id(key, text)).join(first, "_row")
+            .dropDuplicates(["_row"]).select(docs.columns))
     return kept.unionByName(docs.where(~has_words))
 
 
