@@ -161,6 +161,24 @@ def indexed_sets(docs: DataFrame, order: Order, percent: int) -> DataFrame:
                "sketch binary"), "shingle-index")
 
 
+class Groups:
+    """Groups of sets that links found so far have joined."""
+
+    def __init__(self):
+        self.parent: dict[int, int] = {}
+
+    def root(self, group: int) -> int:
+        while group in self.parent:
+            above = self.parent[group]
+            if above in self.parent:
+                self.parent[group] = self.parent[above]
+            group = above
+        return group
+
+    def join(self, a: int, b: int) -> None:
+        self.parent[self.root(a)] = self.root(b)
+
+
 class PrefixTree:
     """Sets as paths from their most frequent shingle on, with common beginnings shared.
 
@@ -171,6 +189,7 @@ class PrefixTree:
     def __init__(self, members: list[tuple]):
         """``members`` are (key, group, path)."""
         self.members = sorted(members, key=lambda m: m[2].tobytes())
+        self.groups = Groups()
         self.shared = [0]
         for (*_, before), (*_, path) in zip(self.members, self.members[1:]):
             n = min(len(before), len(path))
@@ -178,14 +197,14 @@ class PrefixTree:
             self.shared.append(int(differ.argmax()) if differ.any() else n)
 
     def matches(self, key: int, group: int, path: np.ndarray, percent: int) -> Iterator[int]:
-        """Keys of members similar to ``path``, one of each other group."""
+        """Keys of similar members whose groups no link has joined yet, which these links do."""
         probe = np.sort(path)
         hits = np.zeros(max(len(m[2]) for m in self.members) + 1, dtype=np.int64)
-        known, met = 0, {group}              # hits[d] is the overlap of the first d shingles
+        known = 0                            # hits[d] is the overlap of the first d shingles
         for (other, other_group, member), shared in zip(self.members, self.shared):
             known = min(known, shared)
             size = len(member)
-            if (other == key or other_group in met
+            if (self.groups.root(other_group) == self.groups.root(group)
                     or 100 * min(size, len(probe)) < percent * max(size, len(probe))):
                 continue
             need = least_overlap(size + len(probe), percent)
@@ -198,7 +217,7 @@ class PrefixTree:
                 known += len(part)
                 step *= 2
             if known == size and hits[size] >= need:
-                met.add(other_group)
+                self.groups.join(group, other_group)
                 yield other
 
 
@@ -262,9 +281,10 @@ def plausible(both: DataFrame, percent: int) -> DataFrame:
 
 def compare(docs: DataFrame, members: DataFrame, probes: DataFrame, sets: DataFrame, order: Order,
             percent: int) -> DataFrame:
-    """Links (a, b) between the probes and members of each block, at least one per group.
+    """Links (a, b) that join the groups of the probes and members of each block.
 
-    Both have block, key and group.  The members of a block are held as a tree, its
+    Both have block, key and group; sets of one group are already connected, and a block
+    gives fewer links than it has groups.  The members of a block are held as a tree, its
     probes are streamed past it.
     """
     def walk(batches):
