@@ -34,7 +34,7 @@ PERCENT = 80              # least similarity
 FREQUENT = 1 << 17        # most frequent shingles, which come last in the global order
 COUNTED_TOGETHER = 1 << 22
 BLOCK = 128               # sets per prefix tree, about
-SKETCH_BITS = 1024
+LEAST_SKETCH = 1024       # bits; larger sets have about one per shingle
 
 
 def least_overlap(sizes, percent: int):
@@ -76,13 +76,18 @@ def set_key(shingles: np.ndarray) -> int:
 
 
 def sketch(shingles: np.ndarray) -> bytes:
-    """One bit per hash value modulo ``SKETCH_BITS``: whether an odd number of shingles has it.
+    """One bit per hash value modulo the number of bits: whether an odd number of shingles has it.
 
     Every bit in which two sketches differ takes a shingle that only one of the sets has.
     """
-    counts = np.bincount((shingles & np.uint64(SKETCH_BITS - 1)).astype(np.int64),
-                         minlength=SKETCH_BITS)
-    return np.packbits(counts & 1).tobytes()
+    bits = max(LEAST_SKETCH, 1 << (len(shingles) - 1).bit_length()) if len(shingles) else 0
+    counts = np.bincount((shingles & np.uint64(max(bits, 1) - 1)).astype(np.int64), minlength=bits)
+    return np.packbits(counts[:bits] & 1).tobytes()
+
+
+def folded(sketches: np.ndarray, width: int) -> np.ndarray:
+    """Sketches, one per row of 64-bit words, as they would be with only ``width`` words."""
+    return np.bitwise_xor.reduce(sketches.reshape(len(sketches), -1, width), axis=1)
 
 
 def frequent_shingles(docs: DataFrame) -> np.ndarray:
@@ -249,28 +254,41 @@ def plausible(both: DataFrame, percent: int) -> DataFrame:
 
     Rows have block, role (0 for members, 1 for probes), key, group, n and sketch.
     """
+    def near(held: dict, group: int, n: int, found: bytes) -> bool:
+        """Mark the members that may match one probe; whether there are any."""
+        probe, hit = np.frombuffer(found, np.uint64)[None, :], False
+        for width, (groups, sizes, bits, met) in held.items():
+            close = ((groups != group)
+                     & (100 * np.minimum(sizes, n) >= percent * np.maximum(sizes, n)))
+            if not close.any():
+                continue
+            common = min(width, probe.shape[1])
+            differ = np.bitwise_count(folded(bits[close], common) ^ folded(probe, common))
+            both_sizes = sizes[close] + n
+            close[close] = (both_sizes - differ.sum(axis=1, dtype=np.int64)
+                            >= 2 * least_overlap(both_sizes, percent))
+            met |= close
+            hit |= bool(close.any())
+        return hit
+
     def check(batches):
-        members, block = [], None
+        members, held, block = {}, {}, None
         for at, role, part in _parts(batches):
             if role == 0:
-                members, block = list(part), at
-                groups = np.array([m[3] for m in members])
-                sizes = np.array([m[4] for m in members])
-                bits = np.frombuffer(b"".join(m[5] for m in members), np.uint64)
-                bits = bits.reshape(len(members), -1)
-                met = np.zeros(len(members), dtype=bool)
+                members, block = {}, at
+                for row in part:             # by length of sketch, in words
+                    members.setdefault(len(row[5]) // 8, []).append(row)
+                held = {width: (np.array([m[3] for m in rows]), np.array([m[4] for m in rows]),
+                                np.frombuffer(b"".join(m[5] for m in rows), np.uint64)
+                                .reshape(len(rows), width), np.zeros(len(rows), dtype=bool))
+                        for width, rows in members.items()}
                 continue
             if at != block:
                 continue
-            kept = []
-            for _, _, key, group, n, found in part:
-                differ = np.bitwise_count(bits ^ np.frombuffer(found, np.uint64)).sum(1, dtype=int)
-                near = ((groups != group) & (100 * np.minimum(sizes, n) >= percent * np.maximum(sizes, n))
-                        & (sizes + n - differ >= 2 * least_overlap(sizes + n, percent)))
-                if near.any():
-                    met |= near
-                    kept.append((at, 1, key, group))
-            kept += [m[:4] for m, hit in zip(members, met) if hit]
+            kept = [(at, 1, key, group) for _, _, key, group, n, found in part
+                    if near(held, group, n, found)]
+            kept += [m[:4] for width, rows in members.items()
+                     for m, hit in zip(rows, held[width][3]) if hit]
             if kept:
                 yield pa.RecordBatch.from_arrays([pa.array(c, pa.int64()) for c in zip(*kept)],
                                                  ["block", "role", "key", "group"])
