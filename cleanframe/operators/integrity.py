@@ -100,10 +100,10 @@ def split_matched(child: DataFrame, keys: DataFrame, child_key: str,
                   hot_split: bool = False) -> tuple[DataFrame, DataFrame]:
     """Child rows whose key is in ``keys``, and the rest (NULL keys included).
 
-    Both sides are filters of one marking, so when both are written by one
-    job the joins and their shuffles run once.
+    The marked rows are written once and both sides filter them, so the join
+    runs once however many outputs are taken from either side.
     """
-    marked = mark_matched(child, keys, child_key, hot_split)
+    marked = materialize(mark_matched(child, keys, child_key, hot_split), "marked-rows")
     kept = marked.where(F.col("_found").isNotNull()).drop("_found")
     rest = marked.where(F.col("_found").isNull()).drop("_found")
     return kept, rest
@@ -142,14 +142,13 @@ def drop_orphans(child: DataFrame, parent: DataFrame, child_key: str, parent_key
         issues, orphans = orphan_findings(missing, record_id, child_key, child_table,
                                           parent_table, parent_key)
         return Result(data=kept, issues=issues, orphans=orphans, changes=missing)
-    missing = drop_matched(child, parents, child_key)
-    technical = drop_matched(missing, spare, child_key)
-    induced = keep_matched(missing, spare, child_key)
+    kept, missing = split_matched(child, parents, child_key, hot_split)
+    induced, technical = split_matched(missing, spare, child_key, hot_split)
     t_issues, t_orphans = orphan_findings(technical, record_id, child_key, child_table,
                                           parent_table, parent_key)
     i_issues, i_orphans = orphan_findings(induced, record_id, child_key, child_table,
                                           parent_table, parent_key, status="OPEN")
-    data = keep_matched(child, parents.unionByName(spare).distinct(), child_key)
+    data = kept.unionByName(induced)
     if not report_spared:
         return Result(data=data, issues=t_issues, orphans=t_orphans, changes=technical)
     return Result(data=data, issues=t_issues.unionByName(i_issues),
@@ -164,7 +163,7 @@ def removed_keys(before: DataFrame, after: DataFrame, key: str) -> DataFrame:
 def flag_orphans(child: DataFrame, removed: DataFrame, child_key: str, record_id: str,
                  child_table: str, parent_table: str, parent_column: str) -> Result:
     """Log and register as OPEN the children of removed parents; delete nothing."""
-    induced = keep_matched(child, removed, child_key)
+    induced = materialize(keep_matched(child, removed, child_key), "induced-orphans")
     issues, orphans = orphan_findings(induced, record_id, child_key, child_table,
                                       parent_table, parent_column, status="OPEN")
     return Result(data=child, issues=issues, orphans=orphans, changes=induced)
@@ -231,7 +230,6 @@ def cascade(parent: DataFrame, children: dict[str, DataFrame], key: str) -> dict
 
 def prune_to_fixpoint(frames: dict[str, DataFrame],
                       links: Sequence[tuple[str, str, str, str]],
-                      max_rounds: int = 100,
                       hot_split_keys: Sequence[str] = ()) -> dict[str, DataFrame]:
     """Apply semi joins ``(child, child_key, parent, parent_key)`` until nothing changes.
 
@@ -244,7 +242,7 @@ def prune_to_fixpoint(frames: dict[str, DataFrame],
     current = dict(frames)
     children = list(dict.fromkeys(child for child, _, _, _ in links))
     counts = {name: None for name in children}
-    for _ in range(max_rounds):
+    while True:                              # rows only ever go, so this ends
         for child, ck, parent, pk in links:
             kept = keep_matched(current[child], key_set(current[parent], pk), ck,
                                 hot_split=ck in hot_split_keys)
@@ -253,5 +251,4 @@ def prune_to_fixpoint(frames: dict[str, DataFrame],
         if new_counts == counts:
             return current
         counts = new_counts
-    raise RuntimeError(f"no fixpoint after {max_rounds} rounds")
 

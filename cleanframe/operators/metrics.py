@@ -31,9 +31,10 @@ def share_of_total(df: DataFrame, column: str, name: str) -> DataFrame:
     """Add ``name`` = column / the column's total over all rows.
 
     The total is a one-row aggregate, read once and planned as a literal.
+    A share of nothing, or of a total of zero, is NULL.
     """
     total = scalar(df.agg(F.sum(F.col(column).cast("double")).alias("_total")))
-    return df.withColumn(name, F.col(column).cast("double") / total)
+    return df.withColumn(name, F.try_divide(F.col(column).cast("double"), F.lit(total).cast("double")))
 
 
 def month_start(day: Column) -> Column:

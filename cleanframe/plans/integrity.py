@@ -71,7 +71,7 @@ def drop_technical_orphans(spark: SparkSession, folder: str) -> DataFrame:
 
 def _removed_orders(spark: SparkSession, folder: str) -> DataFrame:
     orders, result = _orders_without_customer(spark, folder)
-    return I.removed_keys(orders, result.data, "order_id")
+    return materialize(I.removed_keys(orders, result.data, "order_id"), "removed-orders")
 
 
 def flag_induced_orphans(spark: SparkSession, folder: str) -> DataFrame:
@@ -139,7 +139,8 @@ def cascade_delete_children(spark: SparkSession, folder: str) -> DataFrame:
     orders = I.keep_matched(read_table(spark, folder, "orders_raw"),
                             I.key_set(read_table(spark, folder, "customers_raw"), "customer_id"),
                             "customer_id", hot_split=True)
-    orders = I.drop_childless(orders, items, "order_id")
+    orders = materialize(I.key_set(I.drop_childless(orders, items, "order_id"), "order_id",
+                                   "order_id"), "surviving-orders")
     results = I.cascade(orders, {ITEMS: items, PAYMENTS: lines(spark, folder, "payments_raw")},
                         "order_id")
     persist(spark, folder, "cascade-delete", ITEMS, results[ITEMS],

@@ -90,8 +90,17 @@ def orphan_registry_summary(spark: SparkSession, folder: str) -> DataFrame:
             .withColumn("landed_share", F.col("landed_parents") / F.col("missing_parents")))
 
 
+def _differs(column: str):
+    """Whether the rows of a group hold more than one value, NULL counting as one."""
+    present = F.count(column)
+    return (F.coalesce(F.min(column) != F.max(column), F.lit(False))
+            | ((present > 0) & (present < F.count(F.lit(1)))))
+
+
 def customer_version_changes(spark: SparkSession, folder: str) -> DataFrame:
-    """Customers whose later landings changed name or city: first and latest version.
+    """Customers whose landings differ in name or city: first and latest version.
+
+    A customer who changed and later changed back is listed too.
 
     First and latest are the least and greatest rows in load order, both
     found by one aggregate with a map-side combine.
@@ -100,16 +109,15 @@ def customer_version_changes(spark: SparkSession, folder: str) -> DataFrame:
     cols = LOAD_ORDER + ["customer_name", "customer_city"]
     versions = customers.groupBy("customer_id").agg(
         F.count(F.lit(1)).alias("versions"),
-        F.min(F.struct(*cols)).alias("_first"), F.max(F.struct(*cols)).alias("_last"))
+        F.min(F.struct(*cols)).alias("_first"), F.max(F.struct(*cols)).alias("_last"),
+        _differs("customer_name").alias("name_changed"),
+        _differs("customer_city").alias("city_changed"))
     out = versions.where(F.col("versions") > 1).select(
         "customer_id", "versions",
         F.col("_first.customer_name").alias("first_name"),
         F.col("_first.customer_city").alias("first_city"),
         F.col("_last.customer_name").alias("latest_name"),
-        F.col("_last.customer_city").alias("latest_city"))
-    out = out.withColumns({
-        "name_changed": ~F.col("first_name").eqNullSafe(F.col("latest_name")),
-        "city_changed": ~F.col("first_city").eqNullSafe(F.col("latest_city"))})
+        F.col("_last.customer_city").alias("latest_city"), "name_changed", "city_changed")
     return out.where(F.col("name_changed") | F.col("city_changed"))
 
 
@@ -163,10 +171,10 @@ CUSTOMER_VERSION_CHANGES_SQL = (
     "NULL), r AS (SELECT *, row_number() OVER (PARTITION BY customer_id ORDER BY loaded_at, "
     "source_file, source_line) AS a, row_number() OVER (PARTITION BY customer_id ORDER BY "
     "loaded_at DESC, source_file DESC, source_line DESC) AS z, count(*) OVER (PARTITION BY "
-    "customer_id) AS n FROM c) "
+    "customer_id) AS n FROM c), v AS (SELECT customer_id, count(DISTINCT customer_name) + "
+    "(count(*) > count(customer_name))::INT > 1 AS name_changed, count(DISTINCT customer_city) + "
+    "(count(*) > count(customer_city))::INT > 1 AS city_changed FROM c GROUP BY customer_id) "
     "SELECT f.customer_id, f.n, f.customer_name, f.customer_city, l.customer_name, "
-    "l.customer_city, f.customer_name IS DISTINCT FROM l.customer_name, "
-    "f.customer_city IS DISTINCT FROM l.customer_city FROM r f JOIN r l "
-    "ON f.customer_id = l.customer_id AND f.a = 1 AND l.z = 1 WHERE f.n > 1 AND "
-    "(f.customer_name IS DISTINCT FROM l.customer_name OR "
-    "f.customer_city IS DISTINCT FROM l.customer_city)")
+    "l.customer_city, name_changed, city_changed FROM r f JOIN r l "
+    "ON f.customer_id = l.customer_id AND f.a = 1 AND l.z = 1 JOIN v ON v.customer_id = "
+    "f.customer_id WHERE f.n > 1 AND (name_changed OR city_changed)")
