@@ -24,7 +24,6 @@ _TOKEN = re.compile(
     r"""<(/?)([A-Za-z][A-Za-z0-9:-]*)([^>"']*(?:(?:"[^"]*"|'[^']*')[^>"']*)*>|[^>]*(?:>|\Z))""",
     re.S)
 _LABELS = re.compile(r"""(?:^|\s)(?:class|id|role)\s*=\s*("[^"]*"|'[^']*'|[^\s>]+)""", re.I)
-_SPACE = re.compile(r"\s+")
 _MARKS = re.compile(r"[.,;:!?…。，、！？]")
 
 # Elements whose content is not text to read.
@@ -167,7 +166,7 @@ def read_blocks(html: str) -> list[Block]:
         else:
             page.start_tag(name, token[3])
     for block in page.blocks:
-        block.text = _SPACE.sub(" ", unescape("".join(block.parts))).strip()
+        block.text = " ".join(unescape("".join(block.parts)).split())
     return [b for b in page.blocks if b.text]
 
 

@@ -20,14 +20,12 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-_HIDDEN = re.compile(r"<!--.*?(?:-->|\Z)|<(script|style|head|title|template|noscript)\b.*?(?:</\1\s*>|\Z)",
-                     re.I | re.S)
+_HIDDEN = re.compile(r"<!--.*?(?:-->|\Z)|"
+                     r"<(script|style|head|title|template|noscript)\b.*?(?:</\1\s*>|\Z)", re.I | re.S)
 _TITLE = re.compile(r"<title[^>]*>(.*?)</title\s*>", re.I | re.S)
 _BREAK = re.compile(r"</?(?:p|div|br|h[1-6]|li|ul|ol|tr|table|section|article|header|footer|nav|"
                     r"aside|main|blockquote|pre|dd|dt|dl|form|hr|figure)\b[^>]*>", re.I)
 _TAG = re.compile(r"</?[A-Za-z!?][^>]*>")
-_BLANK = re.compile(r"[^\S\n]+")
-_LINES = re.compile(r"\s*\n\s*")
 _CHARSET = re.compile(r"""charset\s*=\s*["']?([A-Za-z0-9_:.-]+)""", re.I)
 
 _HEADERS = pa.list_(pa.struct([("name", pa.string()), ("value", pa.string())]))
@@ -82,8 +80,9 @@ def decoded(body: bytes, headers: dict[str, str]) -> str:
 
 def plain_text(html: str) -> str:
     """Visible text of a page, one line per block."""
-    text = _TAG.sub("", _BREAK.sub("\n", _HIDDEN.sub(" ", html)))
-    return _LINES.sub("\n", _BLANK.sub(" ", unescape(text))).strip()
+    text = unescape(_TAG.sub("", _BREAK.sub("\n", _HIDDEN.sub(" ", html))))
+    lines = (" ".join(line.split()) for line in text.split("\n"))
+    return "\n".join(line for line in lines if line)
 
 
 def derive(source: str, uri: str, date: str, block: bytes) -> list[dict]:
