@@ -16,9 +16,10 @@ from pyspark.sql import functions as F
 from ..functions.text import CATEGORY_SYNONYMS, map_values, normalize_text
 from ..functions.values import (AMOUNT_TYPE, amount, is_amount, is_negative_amount,
                                 is_positive_amount, valid_day)
+from ..operators.integrity import keep_matched, key_set
 from ..operators.lines import first_per_key
 from ..operators.metrics import month_start, nearest_rank_percentiles, share_of_total
-from ..sources.landing import LOAD_ORDER
+from ..sources.landing import LOAD_ORDER, read_table
 from .context import lines
 
 
@@ -102,6 +103,31 @@ def gold_delivery_times(spark: SparkSession, folder: str) -> DataFrame:
                                            F.col("p90_days").cast("int"))
 
 
+def delivery_sla_breaches(spark: SparkSession, folder: str, max_days: int = 15) -> DataFrame:
+    """Orders delivered later than ``max_days`` after purchase, per month and customer city.
+
+    Counts orders of a known customer with an item line of a known product.
+    They are summed per customer before the city is attached, so a busy
+    customer is one row per month in that join.
+    """
+    items = keep_matched(lines(spark, folder, "order_items_raw").select("order_id", "product_id"),
+                         key_set(read_table(spark, folder, "products_raw"), "product_id"),
+                         "product_id", hot_split=True)
+    delivered = keep_matched(counted_orders(spark, folder).where("delivery_day is not null"),
+                             key_set(items, "order_id"), "order_id")
+    days = F.datediff("delivery_day", "purchase_day")
+    per_customer = (delivered.groupBy(month_start("purchase_day").alias("month"), "customer_id")
+                    .agg(F.count_if(days > max_days).alias("late"), F.count(F.lit(1)).alias("n"),
+                         F.max(days).alias("longest")))
+    customers = first_per_key(lines(spark, folder, "customers_raw").where("customer_id is not null"),
+                              ["customer_id"], LOAD_ORDER, ["customer_id", "customer_city"])
+    return (per_customer.join(customers, "customer_id")
+            .groupBy("month", normalize_text("customer_city").alias("customer_city"))
+            .agg(F.sum("late").alias("late_orders"), F.sum("n").alias("delivered_orders"),
+                 F.max("longest").cast("int").alias("longest_days"))
+            .where("late_orders > 0"))
+
+
 def gold_payment_mix(spark: SparkSession, folder: str) -> DataFrame:
     """Payment lines, orders, value and value share per payment type."""
     pays = lines(spark, folder, "payments_raw")
@@ -176,3 +202,15 @@ GOLD_PAYMENT_MIX_SQL = (
     f"{_POS.format(c='payment_value')} THEN TRY_CAST(trim(payment_value) AS DECIMAL(28,6)) END)"
     ", 0)::DECIMAL(28,6) AS v FROM (SELECT DISTINCT * FROM payments_raw) GROUP BY t) "
     "SELECT t, n, o, v, v::DOUBLE / (SELECT sum(v) FROM m)::DOUBLE FROM m")
+
+# Late orders per purchase month, whatever the city.
+LATE_ORDERS_BY_MONTH_SQL = (
+    "WITH o AS (SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY order_id ORDER BY "
+    "loaded_at, source_file, source_line) rn FROM (SELECT DISTINCT * FROM orders_raw) "
+    "WHERE order_id IS NOT NULL) WHERE rn = 1), "
+    f"d AS (SELECT *, {_VALID.format(c='purchased_at')} AS p, {_VALID.format(c='delivered_at')} "
+    "AS r FROM o) "
+    "SELECT date_trunc('month', p)::DATE, count(*)::BIGINT FROM d WHERE r - p > 15 AND customer_id "
+    "IN (SELECT customer_id FROM customers_raw WHERE customer_id IS NOT NULL) AND order_id IN "
+    "(SELECT order_id FROM order_items_raw WHERE product_id IN (SELECT product_id FROM "
+    "products_raw WHERE product_id IS NOT NULL) AND order_id IS NOT NULL) GROUP BY 1")

@@ -21,3 +21,12 @@ def test_matches_duckdb(spark, folder, job, sql):
     got = spark_rows(job(spark, path))
     assert got
     assert_same(got, duck_rows(path, sql))
+
+
+@pytest.mark.parametrize("folder", ["sf0.001", "odd"])
+def test_late_deliveries(spark, folder):
+    found = J.delivery_sla_breaches(spark, data_dir(folder))
+    assert found.groupBy("month", "customer_city").count().where("count > 1").count() == 0
+    assert found.where("longest_days <= 15 or late_orders > delivered_orders").count() == 0
+    assert_same(spark_rows(found.groupBy("month").agg({"late_orders": "sum"})),
+                duck_rows(data_dir(folder), J.LATE_ORDERS_BY_MONTH_SQL))
