@@ -16,6 +16,7 @@ then those still apart meet block by block.
 
 from __future__ import annotations
 
+import zlib
 from collections.abc import Iterator
 from itertools import groupby
 
@@ -63,10 +64,14 @@ class Order:
         return np.concatenate([found[~known], found[known][np.argsort(self.rank[at[known]])]])
 
 
-def _sets(column: pa.Array) -> Iterator[tuple[int, list[np.ndarray]]]:
-    for first, texts in text_blocks(column):
-        hashes, bounds = words_of(texts)
-        yield first, shingle_sets(hashes[0], bounds, SHINGLE)
+def _sets_in(texts: list[bytes]) -> list[np.ndarray]:
+    hashes, bounds = words_of(texts)
+    return shingle_sets(hashes[0], bounds, SHINGLE)
+
+
+def _sets(column: pa.Array, packed: bool = False) -> Iterator[tuple[int, list[np.ndarray]]]:
+    for first, texts in text_blocks(column, packed=packed):
+        yield first, _sets_in(texts)
 
 
 def set_key(shingles: np.ndarray) -> int:
@@ -226,21 +231,34 @@ class PrefixTree:
                 yield other
 
 
-def sets_of(docs: DataFrame, wanted: DataFrame, order: Order) -> DataFrame:
-    """(key, path) of the documents whose ``row`` is in ``wanted``, and of a few others."""
+def texts_of(docs: DataFrame, wanted: DataFrame) -> DataFrame:
+    """(key, text) of the documents whose ``row`` is in ``wanted``, and of a few others.
+
+    Texts travel compressed: they take a fraction of the room of their sets.
+    """
     known = bitmap_of(wanted, "row")
 
     def read(batches):
         for batch in batches:
             rows = batch.column("row").to_numpy().view(np.uint64)
             few = batch.filter(pa.array(may_hold(known, rows)))
-            for _, sets in _sets(few.column("text")):
-                sets = {set_key(s): order.apply(s)[::-1].tobytes() for s in sets if len(s)}
+            for _, texts in text_blocks(few.column("text")):
+                found = {set_key(s): t for s, t in zip(_sets_in(texts), texts) if len(s)}
                 yield pa.RecordBatch.from_arrays(
-                    [pa.array(list(sets), pa.int64()), pa.array(list(sets.values()), pa.binary())],
-                    ["key", "path"])
+                    [pa.array(list(found), pa.int64()),
+                     pa.array([zlib.compress(t) for t in found.values()], pa.binary())],
+                    ["key", "text"])
 
-    return docs.select("row", "text").mapInArrow(read, "key long, path binary")
+    return docs.select("row", "text").mapInArrow(read, "key long, text binary")
+
+
+def with_paths(batches: Iterator[pa.RecordBatch], order: Order) -> Iterator[pa.RecordBatch]:
+    """The batches with each compressed text, their last column, replaced by its set's path."""
+    for batch in batches:
+        for first, sets in _sets(batch.columns[-1], packed=True):
+            paths = pa.array([order.apply(s)[::-1].tobytes() for s in sets], pa.binary())
+            part = batch.slice(first, len(sets))
+            yield pa.RecordBatch.from_arrays([*part.columns[:-1], paths], batch.schema.names)
 
 
 def _parts(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[int, int, Iterator[tuple]]]:
@@ -307,7 +325,7 @@ def compare(docs: DataFrame, members: DataFrame, probes: DataFrame, sets: DataFr
     """
     def walk(batches):
         tree, block, links = None, None, []
-        for at, role, part in _parts(batches):
+        for at, role, part in _parts(with_paths(batches, order)):
             paths = ((key, group, np.frombuffer(path, np.uint64)) for *_, key, group, path in part)
             if role == 0:
                 tree, block = PrefixTree(list(paths)), at
@@ -325,8 +343,8 @@ def compare(docs: DataFrame, members: DataFrame, probes: DataFrame, sets: DataFr
                        "plausible-pairs")
     wanted = sets.select("key", "row").join(left.select("key").distinct(), "key", "left_semi")
     return materialize(
-        left.join(sets_of(docs, wanted, order), "key")
-        .select("block", "role", "key", "group", "path")
+        left.join(texts_of(docs, wanted), "key")
+        .select("block", "role", "key", "group", "text")
         .repartition("block").sortWithinPartitions("block", "role")
         .mapInArrow(walk, "a long, b long"), "set-links")
 

@@ -7,6 +7,7 @@ memory of a task does not depend on the length or number of its texts.
 
 from __future__ import annotations
 
+import zlib
 from collections.abc import Iterator
 
 import numpy as np
@@ -123,16 +124,19 @@ def shingle_sets(words: np.ndarray, bounds: np.ndarray, size: int) -> list[np.nd
     return sets
 
 
-def text_blocks(column: pa.Array, limit: int = BLOCK_BYTES) -> Iterator[tuple[int, list[bytes]]]:
+def text_blocks(column: pa.Array, limit: int = BLOCK_BYTES,
+                packed: bool = False) -> Iterator[tuple[int, list[bytes]]]:
     """Consecutive rows of a string column as UTF-8, about ``limit`` bytes at a time.
 
     Yields the first row's number and the texts; NULL reads as empty.  A text
-    longer than the limit comes alone.
+    longer than the limit comes alone.  ``packed`` texts were compressed with zlib.
     """
     column = column.cast(pa.binary())
     first, size, texts = 0, 0, []
     for row, value in enumerate(column):
         text = value.as_py() or b""
+        if packed:
+            text = zlib.decompress(text)
         if texts and size + len(text) > limit:
             yield first, texts
             first, size, texts = row, 0, []
