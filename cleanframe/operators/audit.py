@@ -13,7 +13,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ..functions.values import DEFAULT_RUN_TS, run_timestamp
+from ..functions.values import DEFAULT_RUN_TS, NULL_KEY, run_timestamp
 from .lines import add_dense_id
 
 STAGE = "DATA_CLEANING"
@@ -130,12 +130,26 @@ def log_rows(found: DataFrame, catalog: DataFrame, start: int,
     return numbered.select(*LOG_COLUMNS, *keep)
 
 
+def _unseen(new_rows: DataFrame, stored: DataFrame, guard: Sequence[str],
+            record: str) -> DataFrame:
+    """New rows whose ``guard`` columns equal those of no stored row.
+
+    All rows without a key have the same record id and would meet in one task.  They
+    differ only in table, column and code, so what is stored of them is a
+    handful of combinations, which are broadcast.
+    """
+    seen, keyless = stored.select(*guard).distinct(), F.col(record) == NULL_KEY
+    return (new_rows.where(~keyless).join(seen.where(~keyless), guard, "left_anti")
+            .unionByName(new_rows.where(keyless)
+                         .join(F.broadcast(seen.where(keyless)), guard, "left_anti")))
+
+
 def append_issues(log: DataFrame, new_rows: DataFrame) -> DataFrame:
     """New log rows whose (issue, table, column, record) the log lacks in any status.
 
     Rows of one batch are not deduplicated against each other.
     """
-    return new_rows.join(log.select(*LOG_GUARD).distinct(), LOG_GUARD, "left_anti")
+    return _unseen(new_rows, log, LOG_GUARD, "record_id")
 
 
 def resolve_issues(log: DataFrame, where: Column, note: str,
@@ -178,8 +192,7 @@ def registry_rows(found: DataFrame, start: int, run_ts: dt.datetime = DEFAULT_RU
 
 def append_orphans(registry: DataFrame, new_rows: DataFrame) -> DataFrame:
     """New registry rows whose (child table, column, record) is not registered."""
-    return new_rows.join(registry.select(*REGISTRY_GUARD).distinct(), REGISTRY_GUARD,
-                         "left_anti")
+    return _unseen(new_rows, registry, REGISTRY_GUARD, "child_record_id")
 
 
 def resolve_orphans(registry: DataFrame, parent_table: str, child_table: str,

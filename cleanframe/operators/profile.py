@@ -59,11 +59,17 @@ def spelling_variants(df: DataFrame, column: str) -> DataFrame:
                  F.sum("n").alias("row_count")))
 
 
-def find_orphans(child: DataFrame, parent: DataFrame, child_key: str,
-                 parent_key: str) -> DataFrame:
-    """Child rows whose key matches no parent key exactly; NULL keys included."""
+def orphan_counts(child: DataFrame, parent: DataFrame, child_key: str,
+                  parent_key: str) -> DataFrame:
+    """Child rows per key that matches no parent key exactly; NULL is one group.
+
+    Rows are counted per key before the join, so the best-selling product is
+    one row in it.
+    """
+    counts = (child.groupBy(F.col(child_key).alias("missing_value"))
+              .agg(F.count(F.lit(1)).alias("row_count")))
     keys = parent.select(F.col(parent_key).alias("_parent_key"))
-    return child.join(keys, child[child_key] == keys["_parent_key"], "left_anti")
+    return counts.join(keys, counts["missing_value"] == keys["_parent_key"], "left_anti")
 
 
 def below_bound(df: DataFrame, column: str, inclusive: bool = True) -> DataFrame:

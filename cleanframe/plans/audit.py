@@ -29,19 +29,22 @@ def seed_issue_catalog(spark: SparkSession, folder: str) -> DataFrame:
     return catalog.select("issue_code", "issue_type", "severity")
 
 
-def append_issue_log(spark: SparkSession, folder: str) -> DataFrame:
+def append_issue_log(spark: SparkSession, folder: str,
+                     store: RunStore | None = None) -> DataFrame:
     """The issue log with this run's invalid-price findings appended (I006, OPEN).
 
     A finding whose (issue, table, column, record) the log already holds, in
-    any status, is not appended, so a second run appends nothing.
+    any status, is not appended, so a second run on the same ``store``
+    appends nothing.
     """
     found = R.nullify_non_positive(lines(spark, folder, "order_items_raw"), "price", "order_id",
                                    ITEMS, "I006").issues.withColumn("status", F.lit("OPEN"))
-    store = RunStore(spark, label="append-issue-log")
-    log = read_table(spark, folder, "issue_log")
+    store = store or RunStore(spark, label="append-issue-log")
+    start = read_table(spark, folder, "issue_log")
+    log = with_appended(store, start, "issue_log")
     rows = A.log_rows(found, _catalog(spark, folder), A.next_id(log, "issue_log_id"))
     store.append(A.append_issues(log, rows), "issue_log_appended")
-    out = with_appended(store, log, "issue_log")
+    out = with_appended(store, start, "issue_log")
     return out.select("issue_log_id", "issue_id", "table_name", "column_name", "record_id",
                       "detected_value", "severity", "status", "detected_at")
 
@@ -55,17 +58,22 @@ def resolve_issues(spark: SparkSession, folder: str) -> DataFrame:
     return out.select("issue_log_id", "status", "resolved_at")
 
 
-def register_orphans(spark: SparkSession, folder: str) -> DataFrame:
-    """The registry with item lines of unknown products added, unless already registered."""
+def register_orphans(spark: SparkSession, folder: str,
+                     store: RunStore | None = None) -> DataFrame:
+    """The registry with item lines of unknown products added, unless already registered.
+
+    A second run on the same ``store`` adds nothing.
+    """
     result = I.drop_orphans(lines(spark, folder, "order_items_raw"),
                             read_table(spark, folder, "products_raw"), "product_id",
-                            "product_id", "order_id", ITEMS, "products_staging")
+                            "product_id", "order_id", ITEMS, "products_staging", hot_split=True)
     found = result.orphans.withColumn("status", F.lit("OPEN"))
-    store = RunStore(spark, label="register-orphans")
-    registry = read_table(spark, folder, "orphan_records")
+    store = store or RunStore(spark, label="register-orphans")
+    start = read_table(spark, folder, "orphan_records")
+    registry = with_appended(store, start, "orphan_records")
     rows = A.registry_rows(found, A.next_id(registry, "orphan_id"))
     store.append(A.append_orphans(registry, rows), "orphan_records_appended")
-    out = with_appended(store, registry, "orphan_records")
+    out = with_appended(store, start, "orphan_records")
     return out.select("orphan_id", "parent_table", "parent_column", "child_table",
                       "child_column", "child_record_id", "missing_parent_id", "status")
 

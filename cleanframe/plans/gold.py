@@ -21,6 +21,7 @@ from ..operators.lines import first_per_key
 from ..operators.metrics import month_start, nearest_rank_percentiles, share_of_total
 from ..sources.landing import LOAD_ORDER, read_table
 from .context import lines
+from .publishing import cleaned
 
 
 def counted_orders(spark: SparkSession, folder: str) -> DataFrame:
@@ -128,6 +129,39 @@ def delivery_sla_breaches(spark: SparkSession, folder: str, max_days: int = 15)
             .where("late_orders > 0"))
 
 
+def payment_reconciliation(spark: SparkSession, folder: str) -> DataFrame:
+    """Orders whose payments differ from their item prices plus freight by more than a cent.
+
+    Amounts are first repaired as in the cleaning pass.  Orders of unknown
+    customers, items of unknown products and repeated (order, product) lines
+    don't count; an order without payments has paid 0.
+    """
+    def total(*columns: str):
+        zero = F.lit(0).cast(AMOUNT_TYPE)
+        return sum(F.sum(F.coalesce(amount(c), zero)) for c in columns).cast(AMOUNT_TYPE)
+
+    items = keep_matched(cleaned(spark, folder, "order_items_raw"),
+                         key_set(read_table(spark, folder, "products_raw"), "product_id"),
+                         "product_id", hot_split=True)
+    due = (first_per_key(items, ["order_id", "product_id"], LOAD_ORDER,
+                         ["price", "freight_value"])
+           .groupBy("order_id").agg(total("price", "freight_value").alias("item_total")))
+
+    paid = (cleaned(spark, folder, "payments_raw").groupBy("order_id")
+            .agg(total("payment_value").alias("payment_total")))
+    orders = first_per_key(lines(spark, folder, "orders_raw").where("order_id is not null"),
+                           ["order_id"], LOAD_ORDER, ["customer_id"])
+    orders = keep_matched(orders, key_set(read_table(spark, folder, "customers_raw"),
+                                          "customer_id"), "customer_id", hot_split=True)
+    return (orders.select("order_id").join(due, "order_id").join(paid, "order_id", "left")
+            .withColumn("payment_total",
+                        F.coalesce("payment_total", F.lit(0)).cast(AMOUNT_TYPE))
+            .select("order_id", "item_total", "payment_total",
+                    (F.col("payment_total") - F.col("item_total")).cast(AMOUNT_TYPE)
+                    .alias("difference"))
+            .where("abs(difference) > 0.01"))
+
+
 def gold_payment_mix(spark: SparkSession, folder: str) -> DataFrame:
     """Payment lines, orders, value and value share per payment type."""
     pays = lines(spark, folder, "payments_raw")
@@ -203,6 +237,32 @@ GOLD_PAYMENT_MIX_SQL = (
     ", 0)::DECIMAL(28,6) AS v FROM (SELECT DISTINCT * FROM payments_raw) GROUP BY t) "
     "SELECT t, n, o, v, v::DOUBLE / (SELECT sum(v) FROM m)::DOUBLE FROM m")
 
+PAYMENT_RECONCILIATION_SQL = (
+    f"WITH i AS (SELECT *, CASE WHEN {_POS.format(c='price')} THEN "
+    "TRY_CAST(trim(price) AS DECIMAL(28,6)) END AS p, "
+    f"CASE WHEN {_NUM.format(c='freight_value')} THEN "
+    "TRY_CAST(trim(freight_value) AS DECIMAL(28,6)) END AS f "
+    "FROM (SELECT DISTINCT * FROM order_items_raw)), "
+    "it AS (SELECT avg(p) + 2 * stddev_samp(p::DOUBLE) AS t FROM i), "
+    "c AS (SELECT * REPLACE (CASE WHEN p > t THEN round(t, 2)::DECIMAL(28,6) ELSE p END AS p), "
+    "row_number() OVER (PARTITION BY order_id, product_id ORDER BY loaded_at, source_file, "
+    "source_line) AS n FROM i, it WHERE product_id IN (SELECT product_id FROM products_raw "
+    "WHERE product_id IS NOT NULL)), "
+    "due AS (SELECT order_id, sum(coalesce(p, 0) + coalesce(CASE WHEN f > 2 * p THEN 2 * p "
+    "ELSE f END, 0)) AS d FROM c WHERE n = 1 GROUP BY order_id), "
+    f"y AS (SELECT order_id, CASE WHEN {_POS.format(c='payment_value')} THEN "
+    "TRY_CAST(trim(payment_value) AS DECIMAL(28,6)) END AS v "
+    "FROM (SELECT DISTINCT * FROM payments_raw)), "
+    "yt AS (SELECT round(avg(v) + 2 * stddev_samp(v::DOUBLE), 2)::DECIMAL(28,6) AS r FROM y), "
+    "paid AS (SELECT order_id, sum(CASE WHEN v > r THEN r ELSE v END) AS s FROM y, yt "
+    "GROUP BY order_id), "
+    "o AS (SELECT order_id, customer_id, row_number() OVER (PARTITION BY order_id ORDER BY "
+    "loaded_at, source_file, source_line) AS n FROM (SELECT DISTINCT * FROM orders_raw)) "
+    "SELECT order_id, d::DECIMAL(28,6), coalesce(s, 0)::DECIMAL(28,6), "
+    "(coalesce(s, 0) - d)::DECIMAL(28,6) FROM o JOIN due USING (order_id) LEFT JOIN paid "
+    "USING (order_id) WHERE n = 1 AND customer_id IN (SELECT customer_id FROM customers_raw "
+    "WHERE customer_id IS NOT NULL) AND abs(coalesce(s, 0) - d) > 0.01")
+
 # Late orders per purchase month, whatever the city.
 LATE_ORDERS_BY_MONTH_SQL = (
     "WITH o AS (SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY order_id ORDER BY "

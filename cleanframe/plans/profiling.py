@@ -116,10 +116,8 @@ def profile_orphan_references(spark: SparkSession, folder: str) -> DataFrame:
     """Child rows whose key has no parent, counted per missing value."""
     frames = []
     for child, ck, parent, pk in _ORPHAN_LINKS:
-        orphans = P.find_orphans(landed_lines(spark, folder, child, [ck], []),
-                                 read_table(spark, folder, parent), ck, pk)
-        counted = (orphans.groupBy(F.col(ck).alias("missing_value"))
-                   .agg(F.count(F.lit(1)).alias("row_count")))
+        counted = P.orphan_counts(landed_lines(spark, folder, child, [ck], []),
+                                  read_table(spark, folder, parent), ck, pk)
         frames.append(_tag(counted, child_table=child, child_column=ck))
     return _union(frames)
 

@@ -1,6 +1,7 @@
 import pytest
 
 from cleanframe.plans import audit as J
+from cleanframe.plans.store import RunStore
 
 from .conftest import data_dir
 from .oracle import assert_same, duck_rows, spark_rows
@@ -47,3 +48,10 @@ def test_check_audit_constraints(spark, folder):
     got = spark_rows(J.check_audit_constraints(spark, data_dir(folder)))
     assert all(r[3] > 0 for r in got)
     assert_same(got, duck_rows(data_dir(folder), J.CHECK_AUDIT_CONSTRAINTS_SQL))
+
+
+@pytest.mark.parametrize("job", [J.append_issue_log, J.register_orphans])
+def test_second_run_on_one_store_adds_nothing(spark, job):
+    store = RunStore(spark, label="test-two-runs")
+    first = spark_rows(job(spark, data_dir("odd"), store))
+    assert spark_rows(job(spark, data_dir("odd"), store)) == first

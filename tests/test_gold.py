@@ -11,6 +11,7 @@ CASES = [
     (J.gold_repeat_customers, J.GOLD_REPEAT_CUSTOMERS_SQL),
     (J.gold_delivery_times, J.GOLD_DELIVERY_TIMES_SQL),
     (J.gold_payment_mix, J.GOLD_PAYMENT_MIX_SQL),
+    (J.payment_reconciliation, J.PAYMENT_RECONCILIATION_SQL),
 ]
 
 
