@@ -4,8 +4,10 @@ A page is read as text blocks, each with the path of elements from the root
 down to it.  Blocks of an article share a few paths that carry long,
 punctuated text; menus, footers and adverts use other paths with short text.
 Per path the page gives two ratios, characters and punctuation marks per
-block.  Both are smoothed over neighbouring paths in page order, fused
-into one score, and paths under the page's threshold are dropped.
+block, links aside.  Both are smoothed over neighbouring paths in page order, fused
+into one score, and paths under the page's threshold are dropped.  An ``article``
+or ``main`` element raises the score of the paths in it, but neither keeps all of
+them nor excludes the text around it.
 """
 
 from __future__ import annotations
@@ -51,8 +53,16 @@ _INLINE = {"a", "abbr", "b", "bdi", "bdo", "big", "br", "cite", "code", "data",
 # Open elements that an opening tag of the same group ends.
 _SIBLINGS = ({"li"}, {"dt", "dd"}, {"td", "th"}, {"option"})
 
-_SMOOTH = np.array([0.25, 0.5, 0.25])
+# Parts of a text that are short by nature; they stay where the text around them does.
+_HEADINGS = {"h1", "h2", "h3", "h4", "h5", "h6"}
+_COMPANIONS = {"p", "header", "hgroup", "ul", "ol", "li", "dl", "dt", "dd", "table", "caption",
+               "thead", "tbody", "tfoot", "tr", "td", "th", "blockquote", "pre", "figure",
+               "figcaption", *_HEADINGS}
+
+_SMOOTH = np.array([0.1, 0.8, 0.1])   # a short block between long ones stays under the threshold
 THRESHOLD = 0.5
+MAIN_WEIGHT = 2.0      # how much more a path in an article or main element scores
+MOST_LINKED = 0.5      # share of linked characters from which short blocks are a link list
 
 
 @dataclass
@@ -62,7 +72,9 @@ class Block:
     path: tuple[str, ...]
     main: bool                      # inside an article or main element
     parts: list[str] = field(default_factory=list)
+    links: list[str] = field(default_factory=list)      # those parts that are links
     text: str = ""
+    linked: int = 0                 # characters of the text that are links
 
 
 @dataclass
@@ -86,9 +98,12 @@ class _Reader:
         self.open: list[_Element] = []
         self.blocks: list[Block] = []
         self.current: Block | None = None
+        self.link: int | None = None        # number of elements around the open link
 
     def close_to(self, depth: int) -> None:
         del self.open[depth:]
+        if self.link is not None and depth < self.link:
+            self.link = None
 
     def depth_of(self, names: set[str]) -> int | None:
         """Depth of the innermost open element with one of ``names``."""
@@ -110,8 +125,12 @@ class _Reader:
             self.current = Block(tuple(e.label for e in self.open), self.in_main())
             self.blocks.append(self.current)
         self.current.parts.append(text)
+        if self.link is not None:
+            self.current.links.append(text)
 
     def end_tag(self, name: str) -> None:
+        if name == "a":
+            self.link = None
         depth = self.depth_of({name})
         if depth is not None:
             self.close_to(depth)
@@ -128,6 +147,8 @@ class _Reader:
             if self.current:
                 self.current.parts.append(" ")
             return
+        if name == "a":
+            self.link = len(self.open)
         if name in _INLINE:
             # Formatting is followed only to find the end of a frame part.
             if name not in _VOID and (frame or self.hidden()):
@@ -144,6 +165,10 @@ class _Reader:
             self.open.append(_Element(name, ".".join([name, *labels]), frame))
 
 
+def _readable(parts: list[str]) -> str:
+    return " ".join(unescape("".join(parts)).split())
+
+
 def read_blocks(html: str) -> list[Block]:
     """Readable blocks of a page in order, without scripts, menus and other frame parts."""
     page, at = _Reader(), 0
@@ -166,37 +191,65 @@ def read_blocks(html: str) -> list[Block]:
         else:
             page.start_tag(name, token[3])
     for block in page.blocks:
-        block.text = " ".join(unescape("".join(block.parts)).split())
+        block.text = _readable(block.parts)
+        block.linked = min(len(_readable(block.links)), len(block.text))
     return [b for b in page.blocks if b.text]
 
 
 def content_paths(blocks: list[Block]) -> set[tuple[str, ...]]:
-    """Tag paths whose fused ratio reaches the threshold, relative to the page's best path."""
+    """Tag paths whose fused ratio reaches the threshold.
+
+    Paths are measured against the page's best one, those in an article or
+    main element against the best of these, so a short article beside a longer text stays.
+    """
     paths = {path: i for i, path in enumerate(dict.fromkeys(b.path for b in blocks))}
     which = np.array([paths[b.path] for b in blocks])
     count = np.bincount(which)
+    free = np.array([1 - b.linked / len(b.text) for b in blocks])
     fused = np.ones(len(blocks))
     for amount in ([len(b.text) for b in blocks], [1 + len(_MARKS.findall(b.text)) for b in blocks]):
-        ratio = (np.bincount(which, weights=amount) / count)[which]
+        ratio = (np.bincount(which, weights=amount * free) / count)[which]
         padded = np.pad(ratio, 1, mode="edge")
         fused *= np.convolve(padded, _SMOOTH, mode="valid")
-    score = np.sqrt(np.bincount(which, weights=fused) / count)
-    return {path for path, i in paths.items() if score[i] >= THRESHOLD * score.max()}
+    main = np.bincount(which, weights=[b.main for b in blocks]) > 0
+    score = np.sqrt(np.bincount(which, weights=fused) / count) * np.where(main, MAIN_WEIGHT, 1)
+    least = np.where(main, score[main].max(initial=0), score.max()) * THRESHOLD
+    return {path for path, i in paths.items() if score[i] >= least[i]}
 
 
 def main_text(html: str) -> str:
     """Main text of a page: its blocks in page order, joined by an empty line.
 
-    Inside an ``article`` or ``main`` element every block is content.  On
-    pages without one, the element around the chosen paths is, so headings
-    and lists between long paragraphs stay.
+    Beside the blocks of the chosen paths, headings, lists and other short parts
+    stay if they lie in the same element and are not lists of links.
     """
     blocks = read_blocks(html)
-    chosen = [b for b in blocks if b.main]
-    if not chosen and blocks:
-        around = {path[:-1] for path in content_paths(blocks)}
-        chosen = [b for b in blocks if any(b.path[:len(p)] == p for p in around)]
-    return "\n\n".join(b.text for b in chosen)
+    if not blocks:
+        return ""
+    paths = content_paths(blocks)
+    around = {path[:-1] for path in paths}
+    linked: dict[tuple[str, ...], list[int]] = {}
+    for b in blocks:
+        total = linked.setdefault(b.path, [0, 0])
+        total[0] += b.linked
+        total[1] += len(b.text)
+
+    def belongs(path: tuple[str, ...]) -> bool:
+        if path in paths:
+            return True
+        if linked[path][0] >= MOST_LINKED * linked[path][1]:
+            return False
+        names = [label.split(".")[0] for label in path]
+        depth = len(path)
+        while depth and names[depth - 1] in _COMPANIONS:
+            depth -= 1
+            if path[:depth] in around:
+                return True
+        return path in around or bool(names) and names[-1] == "h1" and any(
+            path[:n] in around for n in range(1, len(path)))
+
+    stays = {path: belongs(path) for path in linked}
+    return "\n\n".join(b.text for b in blocks if stays[b.path])
 
 
 def extract_main_text(html: str | Column) -> Column:

@@ -50,6 +50,16 @@ def test_main_text(spark):
         "Head\n\nA long text, with marks, and more of it.\n\nShort.", "", "", ""]
 
 
+def test_article_element_is_no_substitute_for_the_ratios():
+    long = ["The river rose in spring, and the mill stood still for weeks, as it had before.",
+            "In May the wheel turned again, slowly at first, then as it always had, day and night."]
+    inside = (f"<main><h1>The mill</h1><p>{long[0]}</p><div>Buy boots now</div><p>{long[1]}</p><ul><li>"
+              "Bran</ul><ul class=x><li><a href=a>Ten best mills</a><li><a href=b>Boots</a></ul></main>")
+    assert html_text.main_text(inside).split("\n\n") == ["The mill", *long, "Bran"]
+    outside = f"<article><p>A note.</p></article><div><p>{long[0]}</p><p>{long[1]}</p></div>"
+    assert html_text.main_text(outside).split("\n\n") == ["A note.", *long]
+
+
 def test_personal_data(spark):
     rows = [(1, "é a.b@c-d.org_x@e.fr, 10.0.0.256 and 10.0.0.1"), (2, "4111 1111 1111 1111 or 4111111111111112"),
             (3, "+1 (555) 010-9999"), (4, None), (5, ""), (5, ""), (None, "x" * 50_000)]
