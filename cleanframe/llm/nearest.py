@@ -5,7 +5,8 @@ whose centres are nearest.  All vectors are rotated at random, so any few of the
 columns carry a fair share of a distance.  A list is scanned in column blocks:
 after each, a hypothesis test on the partial distance drops the candidates that are
 almost surely farther than the neighbours already known.  Survivors are
-measured exactly on the original vectors.
+measured exactly on the original vectors.  Every query starts with its nearest
+vectors of a sample, whichever lists they are in, so it never ends with too few.
 """
 
 from __future__ import annotations
@@ -118,6 +119,7 @@ def nearest(vectors: DataFrame, queries: DataFrame, key: str = "vec_id",
             vector: str = "embedding") -> DataFrame:
     """The nearest vectors of every query: query_id, rank, vec_id, score (Euclidean distance).
 
+    Every query gets ``NEIGHBOURS`` rows if the table holds so many other vectors.
     Every vector is indexed.  Vectors that are not ``usable``, or of another
     length than most, take no part; ties go to the smaller key; a query never finds its own key.
     Of equal vectors only the first few keys can be among the nearest, so the rest
@@ -139,9 +141,13 @@ def nearest(vectors: DataFrame, queries: DataFrame, key: str = "vec_id",
              .where(F.col("copy") <= NEIGHBOURS + 1))
     asked = read(queries).where(F.size("v") == size)
     first = asked.groupBy("v").agg(F.min("id").alias("id"))
-    sample = np.array([r["v"] for r in space.where("copy = 1").orderBy(F.xxhash64("v")).limit(SAMPLE)
-                       .select("v").collect()], np.float32)
+    drawn = (space.where("copy = 1").orderBy(F.xxhash64("v")).limit(SAMPLE)
+             .select("id", "v").collect())
+    sample = np.array([r["v"] for r in drawn], np.float32)
+    sample_ids = np.array([r["id"] for r in drawn], np.int64)
     index = fit(sample, min(MOST_LISTS, -(-count // LIST_SIZE)))
+    if len(sample) <= NEIGHBOURS:       # the other neighbours are copies, in any list
+        index.probes = len(index.centres)
 
     def place(batches):
         for batch in batches:
@@ -167,6 +173,21 @@ def nearest(vectors: DataFrame, queries: DataFrame, key: str = "vec_id",
                  batch.column("v").take(at), pa.array(np.repeat(bound, lists.shape[1]))],
                 ["list", "id", "v", "bound"])
 
+    def start(batches):
+        """The nearest sample vectors of each query, measured exactly."""
+        exact = index.sample.astype(np.float64)
+        for batch in batches:
+            found = _matrix(batch.column("v")).astype(np.float64)
+            if not len(found):
+                continue
+            n = min(NEIGHBOURS + 1, len(exact))
+            best = np.argpartition(_squares(found, exact), n - 1, axis=1)[:, :n]
+            away = [np.sqrt(((exact[b] - v) ** 2).sum(1)) for b, v in zip(best, found)]
+            yield pa.RecordBatch.from_arrays(
+                [batch.column("id").take(pa.array(np.repeat(np.arange(len(found)), n))),
+                 pa.array(sample_ids[best.ravel()]), pa.array(np.concatenate(away))],
+                ["query", "id", "score"])
+
     placed = space.select("id", "v").mapInArrow(place, "list int, id long, v array<float>")
     wanted = first.select("id", "v").mapInArrow(
         ask, "list int, id long, v array<float>, bound double")
@@ -214,6 +235,9 @@ def nearest(vectors: DataFrame, queries: DataFrame, key: str = "vec_id",
                           .select(columns))
              .repartition("list", "block").sortWithinPartitions("list", "block", "role")
              .mapInArrow(scan, "query long, id long, score double"))
+    known = first.select("id", "v").mapInArrow(start, "query long, id long, score double")
+    found = (found.unionByName(known).repartition("query")
+             .groupBy("query", "id").agg(F.min("score").alias("score")))
     best = Window.partitionBy("query").orderBy("score", "id")
     found = (found.withColumn("place", F.row_number().over(best))
              .where(F.col("place") <= NEIGHBOURS + 1))

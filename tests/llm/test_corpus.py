@@ -93,7 +93,7 @@ def test_nearest_against_brute_force(spark):
     odd = [(9000, None), (9100, [0.0] * 24), (9200, [float("nan")] * 24), (9300, [None] * 24)]
     table = spark.createDataFrame(rows + odd, "vec_id long, embedding array<float>")
     found = nearest.nearest(table, table.where("vec_id % 100 = 0")).toPandas()
-    assert set(found.query_id) == set(range(0, 3000, 100))
+    assert found.groupby("query_id").size().to_dict() == dict.fromkeys(range(0, 3000, 100), 10)
     exact, hits = vectors.astype(np.float64), 0
     for query, part in found.groupby("query_id"):
         away = np.sqrt(((exact - exact[query]) ** 2).sum(1))
@@ -101,11 +101,20 @@ def test_nearest_against_brute_force(spark):
         best = np.lexsort((np.arange(len(away)), away))[:10]
         hits += len(set(best) & set(part.vec_id))
         assert np.allclose(part.score, away[part.vec_id])
-    assert hits >= 0.9 * len(found)
+    assert hits >= 0.9 * 10 * 30
     assert found[found.query_id == 0].sort_values("rank").vec_id.tolist() == list(range(500, 510))
     assert nearest.nearest(table.limit(0), table).count() == 0
 
 
+def test_every_query_gets_ten_neighbours(spark, monkeypatch):
+    monkeypatch.setattr(nearest, "LIST_SIZE", 20)       # many lists, most of them not probed
+    vectors = np.random.default_rng(6).normal(size=(1000, 8)).astype(np.float32)
+    table = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(vectors)],
+                                  "vec_id long, embedding array<float>")
+    found = nearest.nearest(table, table.where("vec_id % 5 = 0")).toPandas()
+    assert found.groupby("query_id").size().to_dict() == dict.fromkeys(range(0, 1000, 5), 10)
+
+
 def test_toxicity_of_unseen_forms(spark):
     rng = random.Random(8)
     rows, marks = [], []
