@@ -31,15 +31,23 @@ WINDOW = 20
 # character that a window of a random string of that class is taken to have.
 CLASSES = (
     (re.compile(r"(?=.*[0-9])(?=.*[A-Fa-f])[0-9A-Fa-f]+"), 3.0),
+    (re.compile(r"(?=.*[0-9])(?=.*[A-Z])[0-9A-Z]+"), 3.45),
+    (re.compile(r"(?=.*[0-9])(?=.*[a-z])[0-9a-z]+"), 3.5),
     (re.compile(r"(?=.*[0-9])(?=.*[A-Z])(?=.*[a-z])[A-Za-z0-9+/_=-]+"), 3.9),
 )
 CANDIDATE = re.compile(r"(?<![A-Za-z0-9+/_=-])[A-Za-z0-9+/_=-]{%d,}" % WINDOW)
+# Part of a candidate that is judged alone where the whole fits no class, as after "key_live_".
+PIECE = re.compile(r"[A-Za-z0-9]{%d,}" % WINDOW)
 # Strings that look random but are not secret: UUIDs, documentation keys and paths.
+# What a group named "path" matches must also be made of names, not of random characters.
 ALLOWED = (
     r"[0-9A-Fa-f]{8}-(?:[0-9A-Fa-f]{4}-){3}[0-9A-Fa-f]{12}",
     r"(?i:.*example.*)",
-    r"/?(?:[A-Za-z0-9_-]{1,19}/)+[A-Za-z0-9_-]{0,19}",
+    r"(?P<path>/?(?:[A-Za-z0-9_-]{1,19}/)+[A-Za-z0-9_-]{0,19})",
 )
+# Words and numbers in a name such as "myFile2"; in random strings they are short.
+_NAME_PARTS = re.compile(r"[A-Z]?[a-z]+|[A-Z]+(?![a-z])|[0-9]+")
+LEAST_NAME_PART = 2.5      # characters they have on average in a path
 
 _PLOGP = [0.0] + [n * math.log2(n) for n in range(1, WINDOW + 1)]
 SPAN_TYPE = "array<struct<kind:string,start:int,end:int>>"
@@ -76,6 +84,20 @@ def format_spans(text: str) -> Iterator[tuple[str, int, int]]:
                 yield kind, match.start(), match.end()
 
 
+def is_allowed(text: str, allowed: re.Pattern) -> bool:
+    """Whether an allow-list pattern matches, and a path is one of names."""
+    match = allowed.fullmatch(text)
+    if match is None or not match.groupdict().get("path"):
+        return match is not None
+    parts = _NAME_PARTS.findall(text)
+    return sum(map(len, parts)) >= LEAST_NAME_PART * len(parts)
+
+
+def least_entropy(text: str) -> float | None:
+    """Threshold of the narrowest class that ``text`` fits."""
+    return next((bits for chars, bits in CLASSES if chars.fullmatch(text)), None)
+
+
 def secret_spans(text: str, allowed: re.Pattern) -> list[tuple[str, int, int]]:
     """All spans of ``text``, by start and then kind; ends are exclusive."""
     found = list(format_spans(text))
@@ -83,12 +105,14 @@ def secret_spans(text: str, allowed: re.Pattern) -> list[tuple[str, int, int]]:
     for match in CANDIDATE.finditer(text):
         if any(s < match.end() and match.start() < e for _, s, e in known):
             continue
-        least = next((bits for chars, bits in CLASSES if chars.fullmatch(match[0])), None)
-        if least is None or allowed.fullmatch(match[0]):
+        if is_allowed(match[0], allowed):
             continue
-        part = random_part(match[0], least)
-        if part:
-            found.append((ENTROPY_KIND, match.start() + part[0], match.start() + part[1]))
+        whole = least_entropy(match[0]) is not None
+        for piece in [match] if whole else PIECE.finditer(text, match.start(), match.end()):
+            least = least_entropy(piece[0])
+            part = least and random_part(piece[0], least)
+            if part:
+                found.append((ENTROPY_KIND, piece.start() + part[0], piece.start() + part[1]))
     return sorted(found, key=lambda s: (s[1], KINDS.index(s[0]), s[2]))
 
 

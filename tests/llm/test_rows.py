@@ -1,6 +1,7 @@
 """Operators that look at one row at a time.  All texts, keys and numbers are made up for the tests."""
 
 import random
+import re
 
 import pytest
 
@@ -23,6 +24,20 @@ def test_secrets(spark):
         "doc_id", "text", "kind", "spans"]
 
 
+@pytest.mark.parametrize("key", [
+    "q7x2mz9k4vt8w1hb6rj3c5np0d", "MZXW6YTB7QK2RD5HVJ3N4GPA", "wJalrXUtn3FEMI/K7MDENG/bPxRfiCYq8Zk2"])
+def test_random_strings_of_every_class(key):
+    allowed = re.compile("|".join(secret_scan.ALLOWED))
+    assert secret_scan.secret_spans(f"use {key} here", allowed) == [("entropy", 4, 4 + len(key))]
+    for harmless in ("usr/local/Lib/python3/dist-packages/numpy", "internationalisation"):
+        assert secret_scan.secret_spans(harmless, allowed) == []
+
+
+def test_key_after_a_prefix():
+    found = secret_scan.secret_spans("svc_live_q7x2mz9k4vt8w1hb6rj3c5np0d", re.compile("(?!)"))
+    assert found == [("entropy", 9, 35)]
+
+
 def test_window_entropy_matches_a_full_count():
     import math
     random.seed(3)
