@@ -1,15 +1,17 @@
 """Passages that documents share, kept in the first document only.
 
-A text is cut into sentences and clauses.  Every run of several consecutive
-ones is hashed and compared with the runs of all documents.  The
-first occurrence of a run stays; the sentences that any later one covers are
-removed.  Runs overlap, so a shared passage is removed as a whole, whatever
-surrounds it.
+A text is cut into sentences and clauses, and long ones further, at words chosen
+by their hash among their neighbours.  Copies of a passage are thus cut alike,
+whatever surrounds them.  Runs of several consecutive pieces are hashed and
+compared with the runs of all documents.  The first occurrence of a run stays;
+the pieces that any later one covers are removed.  Runs overlap, so a shared
+passage is removed as a whole, and every passage of 50 words holds a run.
 """
 
 from __future__ import annotations
 
 import re
+import zlib
 from collections.abc import Iterator
 
 import numpy as np
@@ -20,14 +22,22 @@ from pyspark.sql import functions as F
 
 from ..session import materialize
 from .membership import bitmap_of, may_hold
-from .words import mix
+from .words import hash_runs
 
-RUN = 3            # consecutive sentences hashed together
-LEAST_WORDS = 8    # shorter runs repeat by chance
+RUN = 3            # consecutive clauses hashed together
+LEAST_WORDS = 8    # shorter runs of clauses repeat by chance
+PIECE = 8          # most words of a piece
+# Words of a run that may begin or end within a clause.  Such a run has up to 23 words; with up
+# to 2 * PIECE words before the first cut that copies share, and PIECE after the last, it fits in 50.
+LEAST_PART = 16
 
-# Where a sentence or clause ends: after its mark, or at a line break.
-_BREAK = re.compile(r"(?<=[.!?,;:…。！？，；])\s+|\s*\n\s*")
-_FACTOR = np.uint64(0x9E3779B97F4A7C15)
+# Where a sentence or clause ends: after its mark, or at a line break.  Chinese
+# and Japanese put no space after a mark or between words; each character counts as one.
+_BREAK = re.compile(r"(?<=[.!?,;:…])\s+|(?<=[。！？，；、：])(?![。！？，；、：])\s*|\s*\n\s*")
+_WIDE = "\u3040-\u30ff\u3400-\u4dbf\u4e00-\u9fff\U00020000-\U0003ffff"
+_HAS_WIDE = re.compile(f"[{_WIDE}]")
+_WORD = re.compile(r"\S+")
+_WIDE_WORD = re.compile(rf"[{_WIDE}]|[^\s{_WIDE}]+")
 
 
 def sentence_starts(text: str) -> list[int]:
@@ -37,26 +47,71 @@ def sentence_starts(text: str) -> list[int]:
     return starts if starts[-1] == len(text) else [*starts, len(text)]
 
 
-def run_hashes(text: str) -> tuple[np.ndarray, np.ndarray]:
-    """First sentence and hash of every run of ``RUN`` sentences, case and spacing aside."""
-    cuts = sentence_starts(text)
-    if len(cuts) <= RUN:
-        return np.zeros(0, np.int32), np.zeros(0, np.uint64)
+def inner_cuts(words: list[str]) -> list[int]:
+    """Words before which a long clause is cut: the least hash of every ``PIECE`` in a row."""
+    order = [zlib.crc32(w.encode("utf-8", "replace")) for w in words]
+    cuts, at = [], 0
+    for end in range(PIECE + 1, len(words) + 1):
+        begin = end - PIECE
+        if at < begin:
+            least = min(order[begin:end])
+            at = next(i for i in range(end - 1, begin - 1, -1) if order[i] == least)
+        elif order[end - 1] <= order[at]:
+            at = end - 1
+        if not cuts or cuts[-1] != at:
+            cuts.append(at)
+    return cuts
+
+
+def pieces(text: str) -> tuple[list[int], list[int], list[int]]:
+    """Offsets of the pieces of ``text`` and its length, words before each, and which begin a clause."""
     lower = text.lower() if len(text.lower()) == len(text) else text
-    sentences = [lower[a:b].split() for a, b in zip(cuts, cuts[1:])]
-    hashes = np.array([xxhash.xxh3_64_intdigest(" ".join(s)) for s in sentences], np.uint64)
-    sizes = np.cumsum([0] + [len(s) for s in sentences])
-    n = len(hashes) - RUN + 1
-    runs = hashes[:n].copy()
-    for i in range(1, RUN):
-        runs = runs * _FACTOR + hashes[i:i + n]
-    keep = np.flatnonzero(sizes[RUN:] - sizes[:n] >= LEAST_WORDS)
-    return keep.astype(np.int32), mix(runs[keep])
-
-
-def without_sentences(text: str, removed: set[int]) -> str:
-    """``text`` without the numbered sentences; the rest keeps its spacing."""
-    cuts = sentence_starts(text)
+    word = _WIDE_WORD if _HAS_WIDE.search(text) else _WORD
+    clauses = sentence_starts(text)
+    starts, before, first, total = [], [], [], 0
+    for a, b in zip(clauses, clauses[1:]):
+        first.append(len(starts))
+        starts.append(a)
+        before.append(total)
+        words = word.findall(lower, a, b)
+        if len(words) > PIECE:
+            offsets = [m.start() for m in word.finditer(lower, a, b)]
+            for cut in inner_cuts(words):
+                starts.append(offsets[cut])
+                before.append(total + cut)
+        total += len(words)
+    return [*starts, len(text)], [*before, total], [*first, len(starts)]
+
+
+def run_hashes(text: str) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """First and last piece and hash of every run, case and spacing aside.
+
+    Runs are ``RUN`` whole clauses, and from and up to every cut the fewest pieces
+    with ``LEAST_PART`` words, unless clauses of no more words than these can have do.
+    """
+    cuts, before, first = pieces(text)
+    lower = text.lower() if len(text.lower()) == len(text) else text
+    hashes = np.array([xxhash.xxh3_64_intdigest(" ".join(lower[a:b].split()).encode("utf-8", "replace"))
+                       for a, b in zip(cuts, cuts[1:])], np.uint64)
+    words, clauses, n = np.array(before), np.array(first), len(hashes)
+    begin, end = clauses[:-RUN], clauses[RUN:]
+    size = words[end] - words[begin]
+    begin, end, size = (x[size >= LEAST_WORDS] for x in (begin, end, size))
+    short = size <= RUN * PIECE
+    ahead = np.setdiff1d(np.arange(n), begin[short])
+    until = np.searchsorted(words, words[ahead] + LEAST_PART)
+    back = np.setdiff1d(np.arange(1, n + 1), end[short])
+    since = np.searchsorted(words, words[back] - LEAST_PART, "right") - 1
+    begin = np.concatenate([begin, ahead[until <= n], since[since >= 0]])
+    end = np.concatenate([end, until[until <= n], back[since >= 0]])
+    runs = np.unique(begin * (n + 1) + end)
+    begin, end = runs // (n + 1), runs % (n + 1)
+    return begin.astype(np.int32), (end - 1).astype(np.int32), hash_runs(hashes, begin, end)
+
+
+def without_pieces(text: str, removed: set[int]) -> str:
+    """``text`` without the numbered pieces; the rest keeps its spacing."""
+    cuts = pieces(text)[0]
     return "".join(text[a:b] for i, (a, b) in enumerate(zip(cuts, cuts[1:]))
                    if i not in removed).rstrip()
 
@@ -64,7 +119,7 @@ def without_sentences(text: str, removed: set[int]) -> str:
 def _all_runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Distinct run hashes of each batch, with whether the batch repeats them."""
     for batch in batches:
-        found = [run_hashes(t.as_py() or "")[1] for t in batch.column(0)]
+        found = [run_hashes(t.as_py() or "")[2] for t in batch.column(0)]
         if found:
             runs, counts = np.unique_counts(np.concatenate(found))
             yield pa.RecordBatch.from_arrays(
@@ -73,7 +128,7 @@ def _all_runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def repeated_runs(docs: DataFrame) -> DataFrame:
-    """Every occurrence of the runs that occur more than once: run, doc, body, first.
+    """Every occurrence of the runs that occur more than once: run, doc, body, first, last.
 
     ``docs`` has columns doc, body (a hash of the text) and text.
     """
@@ -83,27 +138,29 @@ def repeated_runs(docs: DataFrame) -> DataFrame:
 
     def occurrences(batches):
         for batch in batches:
-            rows, firsts, runs = [], [], []
+            rows, firsts, lasts, runs = [], [], [], []
             for row, text in enumerate(batch.column("text")):
-                first, found = run_hashes(text.as_py() or "")
+                first, last, found = run_hashes(text.as_py() or "")
                 keep = may_hold(known, found)
                 rows.append(np.full(keep.sum(), row))
                 firsts.append(first[keep])
+                lasts.append(last[keep])
                 runs.append(found[keep])
             if rows:
                 at = pa.array(np.concatenate(rows), pa.int64())
                 yield pa.RecordBatch.from_arrays(
                     [pa.array(np.concatenate(runs).view(np.int64)), batch.column("doc").take(at),
-                     batch.column("body").take(at), pa.array(np.concatenate(firsts), pa.int32())],
-                    ["run", "doc", "body", "first"])
+                     batch.column("body").take(at), pa.array(np.concatenate(firsts), pa.int32()),
+                     pa.array(np.concatenate(lasts), pa.int32())],
+                    ["run", "doc", "body", "first", "last"])
 
-    return docs.mapInArrow(occurrences, "run long, doc long, body long, first int")
+    return docs.mapInArrow(occurrences, "run long, doc long, body long, first int, last int")
 
 
 def remove_repeated(docs: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
     """``docs`` with later occurrences of shared passages cut from ``text``.
 
-    Adds ``n_removed``, the number of sentences removed.  Documents are
+    Adds ``n_removed``, the number of pieces (clauses or parts of long ones) removed.  Documents are
     ordered by key (NULL first), then by a hash of their text.  Rows equal in key and
     text are one document and keep the same text; NULL text stays NULL.
     """
@@ -115,12 +172,12 @@ def remove_repeated(docs: DataFrame, key: str = "doc_id", text: str = "text") ->
     earliest = runs.groupBy("run").agg(F.min(place).alias("_place"), F.max(place).alias("_last"))
     later = (runs.join(earliest.where("_place < _last").drop("_last"), "run")
              .where(place > F.col("_place")))
-    covered = (later.select("doc", "body", F.explode(F.sequence("first", F.col("first") + RUN - 1))
-                            .alias("sentence")).distinct()
-               .groupBy("doc", "body").agg(F.collect_list("sentence").alias("_removed")))
+    covered = (later.select("doc", "body", F.explode(F.sequence("first", "last"))
+                            .alias("piece")).distinct()
+               .groupBy("doc", "body").agg(F.collect_list("piece").alias("_removed")))
 
     def cut(texts: pa.Array, removed: pa.Array) -> pa.Array:
-        return pa.array([without_sentences(t.as_py(), set(r.as_py())) if r.is_valid else t.as_py()
+        return pa.array([without_pieces(t.as_py(), set(r.as_py())) if r.is_valid else t.as_py()
                          for t, r in zip(texts, removed)], pa.string())
 
     cut.__annotations__ = {"texts": pa.Array, "removed": pa.Array, "return": pa.Array}

@@ -55,6 +55,14 @@ class _Powers:
 _POWERS = _Powers()
 
 
+def hash_runs(values: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """Hash of ``values[start:end]`` for every pair, the same wherever the run stands."""
+    up, down = _POWERS.get(len(values) + 1)
+    total = np.zeros(len(values) + 1, dtype=np.uint64)
+    np.cumsum(values * up[:-1], out=total[1:])
+    return mix((total[ends] - total[starts]) * down[starts] + (ends - starts).astype(np.uint64))
+
+
 def _hash_slice(data: np.ndarray, prefixes: tuple[int, ...]):
     """Start offsets of the words of ``data`` and their hashes, one array per length wanted."""
     space = np.ones(len(data) + 2, dtype=np.int8)

@@ -84,6 +84,23 @@ def test_shared_passage_stays_once(spark):
     assert repeated_passages.remove_repeated(docs.limit(0)).count() == 0
 
 
+def test_every_passage_of_fifty_words_holds_a_shared_run():
+    rng = random.Random(2)
+
+    def text(n, marks):
+        return [w + (rng.choice(",.") if rng.random() < marks else "") for w in words(n, rng.random())]
+
+    for marks in (0, 0.02, 0.1, 0.3, 1):
+        for _ in range(100):
+            passage = text(50, marks)
+            a, b = (" ".join(text(40, marks) + passage + text(40, marks)) for _ in range(2))
+            assert set(repeated_passages.run_hashes(a)[2]) & set(repeated_passages.run_hashes(b)[2])
+    wide = "".join(chr(0x4e00 + rng.randrange(3000)) for _ in range(60))
+    a, b = (repeated_passages.run_hashes(f"{x}。{wide}。{x}")[2] for x in ("春天", "河水上涨"))
+    assert set(a) & set(b)
+    assert len(repeated_passages.run_hashes("")[2]) == 0
+
+
 def test_nearest_against_brute_force(spark):
     rng = np.random.default_rng(4)
     vectors = (rng.normal(size=(3000, 24)) + 4 * rng.normal(size=(12, 24))[rng.integers(0, 12, 3000)])
