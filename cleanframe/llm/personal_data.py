@@ -9,7 +9,9 @@ for their kind are reported too.
 Everything runs as Spark expressions.  Features are small whole numbers, so
 all proposals of a corpus fold into one row per combination of values.  That
 table is small whatever the size of the corpus, and the trees are
-fitted to its counts, which cover every proposal.
+fitted to its counts.  They learn from the strict hits, but do not see what makes
+these strict (a plus sign with its country code, an "@"), so they also accept
+proposals that are alike in all else.
 """
 
 from __future__ import annotations
@@ -121,30 +123,39 @@ def strict_spans(text: Column) -> Column:
 
 
 # Features of a proposal, each a small whole number.
-FEATURES = ("kind", "digits", "groups", "marks", "check", "lead", "cue", "edge")
+FEATURES = ("kind", "digits", "groups", "marks", "check", "cue", "edge")
+
+
+def plain_form(kind: str, match: Column) -> Column:
+    """``match`` without what only a strict format has, so that look-alikes read the same."""
+    if kind == "phone":
+        return F.regexp_replace(match, r"^(?:\+|00)(?:[0-9]{1,3}[\x20./-]+(?=[(0-9]))?", "")
+    if kind == "email":
+        at = F.regexp_replace(match, r"\x20?(?:@|[\[(]at[\])])\x20?", "@")
+        return F.regexp_replace(at, r"\x20?(?:\.|[\[(]dot[\])])\x20?", ".")
+    return match
 
 
 def proposals(text: Column) -> Column:
     """Proposed spans with their features."""
     def of(number: int, kind: str) -> Column:
         def features(p):
-            match, number_text = p["match"], digits(p["match"])
+            match = plain_form(kind, p["match"])
+            number_text = digits(match)
             before = F.substring(text, F.greatest(p["start"] - CONTEXT, F.lit(0)) + 1,
                                  F.least(p["start"], F.lit(CONTEXT)))
             size = F.length(number_text)
-            check = (match.contains("@") if kind == "email" else match.rlike(IP_IN_RANGE)
+            check = (F.lit(True) if kind == "email" else match.rlike(IP_IN_RANGE)
                      if kind == "ip" else F.when(size.between(14, 19), passes_luhn(number_text))
                      .otherwise(False))
             return F.struct(
                 p["start"].alias("start"), F.lit(number).alias("kind"),
-                (p["start"] + F.length(match)).cast("int").alias("end"),
+                (p["start"] + F.length(p["match"])).cast("int").alias("end"),
                 F.least(size, F.lit(20)).alias("digits"),
                 F.least(F.size(F.split(match, "[^0-9]+")), F.lit(6)).alias("groups"),
                 F.when(match.contains("("), 3).when(match.contains("-"), 2)
                 .when(match.contains(" "), 1).otherwise(0).alias("marks"),
                 check.cast("int").alias("check"),
-                F.when(match.startswith("+"), 2).when(match.startswith("00"), 1)
-                .otherwise(0).alias("lead"),
                 before.rlike(CUES[kind]).cast("int").alias("cue"),
                 before.rlike(r"[\w.@]$").cast("int").alias("edge"))
         return F.transform(positions(text, PROPOSALS[kind]), features)
@@ -206,6 +217,9 @@ def fit(counts: Sequence[dict], rounds: int = 20, rate: float = 0.5,
         precision: float = 0.99) -> Model:
     """Boosted trees on feature combinations with ``n`` proposals, ``hits`` of them strict.
 
+    Proposals that are announced but not strict may well be personal data, so they
+    are left out of ``n``: only unannounced ones count as misses.
+
     The threshold of a kind is the lowest score from which on at least
     ``precision`` of its proposals are strict.
     """
@@ -265,7 +279,7 @@ def find_personal_data(docs: DataFrame, keys: Sequence[str], text: str = "text")
                     & (s["start"] == F.col("p.start")) & (s["end"] == F.col("p.end")))
     combos = (read.select("strict", F.explode("proposed").alias("p"))
               .select(*[F.col(f"p.{f}") for f in FEATURES], same.cast("long").alias("hit"))
-              .groupBy(*FEATURES).agg(F.count(F.lit(1)).alias("n"), F.sum("hit").alias("hits")))
+              .where("hit = 1 or cue = 0").groupBy(*FEATURES).agg(F.count(F.lit(1)).alias("n"), F.sum("hit").alias("hits")))
     # At most one row per combination of feature values.
     model = fit([r.asDict() for r in combos.orderBy(*FEATURES).collect()])
 

@@ -88,6 +88,17 @@ def test_personal_data(spark):
     assert personal_data.find_personal_data(docs.limit(0), ["doc_id"]).count() == 0
 
 
+def test_look_alikes_of_personal_data(spark):
+    rows = [(i, f"so +1 (555) 010-{1000 + i} or name{i}@example.com, 10.0.0.{i} it was") for i in range(60)]
+    rows += [(100, "phone (555) 010-9999"), (101, "e-mail name [at] example [dot] com"),
+             (102, "of 1234 5678 90123 tons")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    found = personal_data.find_personal_data(docs, ["doc_id"]).where("doc_id >= 100")
+    assert {r.doc_id: r.s for r in found.select(
+        "doc_id", personal_data.spans_text(found["spans"]).alias("s")).collect()} == {
+        100: "phone:6:20", 101: "email:7:34", 102: ""}
+
+
 def test_edit_distance_matches_the_table():
     def table(pattern, text):
         row = [0] * (len(text) + 1)
