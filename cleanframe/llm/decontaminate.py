@@ -7,6 +7,7 @@ place worth checking.  Myers' bit-parallel algorithm then measures the edit
 distance between the item and the text around the hit.
 
 Texts are compared in lower case with every run of white space as one space.
+Items of a few words must occur exactly, and not inside longer words.
 """
 
 from __future__ import annotations
@@ -21,7 +22,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 ERROR_RATE = 0.06      # edits allowed per character of an item
-LEAST_CHARS = 25       # shorter items could occur anywhere by chance; they are left out
+LEAST_CHARS = 25       # shorter items allow no edits and count only as whole words
 BLOCK_BYTES = 4 << 20  # item text that one scan of the documents looks for
 
 _FOUND = pa.list_(pa.struct([("item_id", pa.int64()), ("distance", pa.int32())]))
@@ -38,7 +39,7 @@ class Item:
 
     @property
     def budget(self) -> int:
-        return int(len(self.text) * ERROR_RATE)
+        return int(len(self.text) * ERROR_RATE) if len(self.text) >= LEAST_CHARS else 0
 
     def pieces(self) -> Iterator[tuple[int, str]]:
         """``budget`` + 1 pieces of nearly equal length, with their offsets."""
@@ -91,21 +92,39 @@ def _automaton(items: list[Item]):
     return found
 
 
+def inside_word(text: str, at: int) -> bool:
+    """Whether a cut at ``at`` would split a word; characters of scripts without spaces are words."""
+    if not 0 < at < len(text):
+        return False
+    pair = text[at - 1:at + 1]
+    return pair.isalnum() and not any("\u3040" <= c <= "\u9fff" or c >= "\U00020000" for c in pair)
+
+
 def items_in(text: str, items: list[Item], pieces) -> dict[int, int]:
-    """Distance of every item found in a normalized text, by its number."""
+    """Distance of every item found in a normalized text, by its number.
+
+    Edits before a piece shift it by the budget at most.  The places where an item
+    may start are checked in cells of budget + 1 characters, each once, with a
+    window that holds every occurrence belonging to the cell.
+    """
     distance: dict[int, int] = {}
-    checked: dict[int, int] = {}             # per item, the text position checked up to
+    checked: set[tuple[int, int]] = set()
     for end, (size, where) in pieces.iter(text):
         for n, offset in where:
+            if distance.get(n) == 0:
+                continue
             item = items[n]
-            start = end + 1 - size - offset
-            if distance.get(n) == 0 or start <= checked.get(n, -len(item.text)):
+            start, length, budget = end + 1 - size - offset, len(item.text), item.budget
+            if length < LEAST_CHARS:
+                if not (inside_word(text, start) or inside_word(text, start + length)):
+                    distance[n] = 0
+                continue
+            cell = start // (budget + 1)
+            if (n, cell) in checked:
                 continue
-            budget, stop = item.budget, start + len(item.text)
-            # The window reaches one budget further, so that hits of the
-            # same occurrence, shifted by edits, need no check of their own.
-            window = text[max(start - budget, 0):stop + 2 * budget]
-            checked[n] = start + budget
+            checked.add((n, cell))
+            first = cell * (budget + 1)
+            window = text[max(first - budget, 0):max(first + length + 2 * budget, 0)]
             found = best_distance(item.text, window, budget)
             if found is not None and found < distance.get(n, budget + 1):
                 distance[n] = found
@@ -131,8 +150,7 @@ def find_items(text: str | Column, items: list[Item]) -> Column:
 def item_blocks(benchmark: DataFrame) -> Iterator[list[Item]]:
     """The items in blocks of about ``BLOCK_BYTES``, each small enough for every task.
 
-    Items without an id, without text or under ``LEAST_CHARS`` are left out,
-    repeated ones count once.
+    Items without an id or without words are left out, repeated ones count once.
     """
     items = (benchmark.where("item_id is not null and text is not null")
              .select(F.col("item_id").cast("long"), "text").distinct())
@@ -141,8 +159,7 @@ def item_blocks(benchmark: DataFrame) -> Iterator[list[Item]]:
     for block in range(blocks):
         rows = items.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(blocks)) == block)
         found = [Item(r["item_id"], normalize(r["text"])) for r in rows.toLocalIterator()]
-        yield sorted((i for i in found if len(i.text) >= LEAST_CHARS),
-                     key=lambda i: (i.item_id, i.text))
+        yield sorted((i for i in found if i.text), key=lambda i: (i.item_id, i.text))
 
 
 def contaminated(docs: DataFrame, benchmark: DataFrame, key: str = "doc_id",
