@@ -28,8 +28,17 @@ def mix(x: np.ndarray) -> np.ndarray:
 _LOWER = np.arange(256, dtype=np.uint64)
 _LOWER[65:91] += np.uint64(32)
 _BYTE_VALUE = mix(_LOWER + np.uint64(1))
-_IS_SPACE = np.zeros(256, dtype=bool)
-_IS_SPACE[[9, 10, 11, 12, 13, 32]] = True
+
+
+def separators(*ranges: tuple[int, int]) -> np.ndarray:
+    """Which of the 256 bytes stand between words, from inclusive ranges of them."""
+    found = np.zeros(256, dtype=bool)
+    for low, high in ranges:
+        found[low:high + 1] = True
+    return found
+
+
+_IS_SPACE = separators((9, 13), (32, 32))
 
 
 class _Powers:
@@ -63,10 +72,10 @@ def hash_runs(values: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.nd
     return mix((total[ends] - total[starts]) * down[starts] + (ends - starts).astype(np.uint64))
 
 
-def _hash_slice(data: np.ndarray, prefixes: tuple[int, ...]):
-    """Start offsets of the words of ``data`` and their hashes, one array per length wanted."""
+def _hash_slice(data: np.ndarray, prefixes: tuple[int, ...], between: np.ndarray):
+    """Start and end offsets of the words of ``data`` and their hashes, one array per length wanted."""
     space = np.ones(len(data) + 2, dtype=np.int8)
-    space[1:-1] = _IS_SPACE[data]
+    space[1:-1] = between[data]
     edge = np.diff(space)
     starts, ends = np.flatnonzero(edge == -1), np.flatnonzero(edge == 1)
     up, down = _POWERS.get(len(data))
@@ -76,7 +85,23 @@ def _hash_slice(data: np.ndarray, prefixes: tuple[int, ...]):
     for length in (0, *prefixes):
         stop = np.minimum(starts + length, ends) if length else ends
         hashes.append(mix((total[stop] - total[starts]) * down[starts] + np.uint64(length)))
-    return starts, hashes
+    return starts, ends, hashes
+
+
+def find_words(data: np.ndarray, between: np.ndarray = _IS_SPACE, prefixes: tuple[int, ...] = ()):
+    """``(starts, ends, hashes)`` of the words of ``data``, which must end with a separator."""
+    starts, ends, hashes, at = [], [], [], 0
+    while at < len(data):
+        stop = min(at + _SLICE_BYTES, len(data))
+        while stop < len(data) and not between[data[stop - 1]]:  # end on a separator
+            ahead = np.flatnonzero(between[data[stop:stop + _SLICE_BYTES]])
+            stop = stop + int(ahead[0]) + 1 if len(ahead) else min(stop + _SLICE_BYTES, len(data))
+        begins, stops, values = _hash_slice(data[at:stop], prefixes, between)
+        starts.append(begins + at)
+        ends.append(stops + at)
+        hashes.append(values)
+        at = stop
+    return np.concatenate(starts), np.concatenate(ends), [np.concatenate(h) for h in zip(*hashes)]
 
 
 def words_of(texts: list[bytes], prefixes: tuple[int, ...] = ()):
@@ -86,21 +111,18 @@ def words_of(texts: list[bytes], prefixes: tuple[int, ...] = ()):
     with ``hashes[0]`` over whole words and one further array per entry of
     ``prefixes`` over the first so many bytes of each word.
     """
-    joined = b"\n".join(texts) + b"\n"
-    data = np.frombuffer(joined, dtype=np.uint8)
-    starts, hashes, at = [], [], 0
-    while at < len(data):
-        stop = min(at + _SLICE_BYTES, len(data))
-        while stop < len(data) and not _IS_SPACE[data[stop - 1]]:  # end on white space
-            ahead = np.flatnonzero(_IS_SPACE[data[stop:stop + _SLICE_BYTES]])
-            stop = stop + int(ahead[0]) + 1 if len(ahead) else min(stop + _SLICE_BYTES, len(data))
-        found, values = _hash_slice(data[at:stop], prefixes)
-        starts.append(found + at)
-        hashes.append(values)
-        at = stop
-    begins = np.cumsum([0] + [len(t) + 1 for t in texts])
-    bounds = np.searchsorted(np.concatenate(starts), begins)
-    return [np.concatenate(h) for h in zip(*hashes)], bounds
+    starts, _, hashes = find_words(join_texts(texts), prefixes=prefixes)
+    return hashes, bounds_of(texts, starts)
+
+
+def join_texts(texts: list[bytes]) -> np.ndarray:
+    """The bytes of all texts, each followed by a line break."""
+    return np.frombuffer(b"\n".join(texts) + b"\n", dtype=np.uint8)
+
+
+def bounds_of(texts: list[bytes], starts: np.ndarray) -> np.ndarray:
+    """Number of the first word of each joined text, and of all words."""
+    return np.searchsorted(starts, np.cumsum([0] + [len(t) + 1 for t in texts]))
 
 
 def shingle_sets(words: np.ndarray, bounds: np.ndarray, size: int) -> list[np.ndarray]:
