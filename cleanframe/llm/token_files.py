@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import os
 from collections.abc import Iterator
+from string import ascii_lowercase, ascii_uppercase
 
 import numpy as np
 import pyarrow as pa
@@ -47,6 +48,11 @@ class Encoder:
         special = [t.content for t in self.tokenizer.get_added_tokens_decoder().values()]
         self.by_word = (not any(c.isspace() for text in special for c in text)
                         and self._ids(["\n a  b \n"]) == [sum(self._ids(["a", "b"]), [])])
+        # Vocabularies in lower case need each word once, but special tokens keep their case.
+        normal = self.tokenizer.normalizer
+        self.one_case = normal is not None and (
+            normal.normalize_str(ascii_uppercase) == normal.normalize_str(ascii_lowercase))
+        self.special = [text.lower().encode() for text in special]
         self._forget()
 
     def _ids(self, texts: list[str]) -> list[list[int]]:
@@ -64,8 +70,13 @@ class Encoder:
             self.begin = np.append(self.begin, self.begin[-1] + sizes)
             self.ids = np.append(self.ids, np.array([i for ids in found for i in ids], np.uint32))
 
-    def encode(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
+    def _read(self, text: bytes) -> str:
+        lower = text.lower() if self.one_case else text
+        return (text if any(s in lower for s in self.special) else lower).decode()
+
+    def encode(self, texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts in a row, and their number per text."""
+        texts = [self._read(text) for text in texts]
         if not self.by_word:
             found = self._ids(texts)
             return (np.array([i for ids in found for i in ids], np.uint32),
@@ -103,7 +114,7 @@ def write_tokens(docs: DataFrame, path: str, tokenizer: str, end_id: int = END_I
         first, held, keys, found = 0, 0, [], []
         for batch in batches:
             for row, texts in text_blocks(batch.column("text")):
-                ids, sizes = encoder.encode([t.decode() for t in texts])
+                ids, sizes = encoder.encode(texts)
                 ids = np.insert(ids, np.cumsum(sizes), end_id)
                 found.append((ids, sizes + 1))
                 keys += batch.column("key").slice(row, len(texts)).to_pylist()

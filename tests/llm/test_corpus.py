@@ -94,11 +94,11 @@ def test_every_passage_of_fifty_words_holds_a_shared_run():
         for _ in range(100):
             passage = text(50, marks)
             a, b = (" ".join(text(40, marks) + passage + text(40, marks)) for _ in range(2))
-            assert set(repeated_passages.run_hashes(a)[2]) & set(repeated_passages.run_hashes(b)[2])
+            assert set(repeated_passages.run_hashes(a)) & set(repeated_passages.run_hashes(b))
     wide = "".join(chr(0x4e00 + rng.randrange(3000)) for _ in range(60))
-    a, b = (repeated_passages.run_hashes(f"{x}。{wide}。{x}")[2] for x in ("春天", "河水上涨"))
+    a, b = (repeated_passages.run_hashes(f"{x}。{wide}。{x}") for x in ("春天", "河水上涨"))
     assert set(a) & set(b)
-    assert len(repeated_passages.run_hashes("")[2]) == 0
+    assert len(repeated_passages.run_hashes("")) == 0
 
 
 def test_nearest_against_brute_force(spark):

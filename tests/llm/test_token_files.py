@@ -32,7 +32,7 @@ def test_large_ids_do_not_widen_small_ones():
 
 
 ODD = ["", None, "one", "One  two\n\nthree ", "tab\tand\rreturn\x1cmark\x85next wide", "it's\n'tis don't",
-       "é ́ x́", "ΣΑΣ ΑΣ. ÀÉ", "<|endoftext|> a<|startoftext|>b", "漢字 かな", "x" * 5000, "\x0b\x0c "]
+       "é ́ x́", "ΣΑΣ ΑΣ. ÀÉ", "<|endoftext|> a<|startoftext|>b", "<|ENDOFTEXT|> A", "ABC Abc aBc", "漢字 かな", "x" * 5000, "\x0b\x0c "]
 
 
 @pytest.mark.parametrize("name", ["word_bpe_49k.json", "byte_bpe_50k.json"])
