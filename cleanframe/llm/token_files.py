@@ -23,7 +23,8 @@ from .words import text_blocks
 
 END_ID = 1
 SEGMENT_IDS = 1 << 20     # ids after which a segment ends
-WORDS_HELD = 1 << 20      # words whose ids a task remembers
+FILE_BYTES = 1 << 27      # text of one file, written by one task
+WORDS_HELD = 3 << 18      # words whose ids a task remembers
 _WORDS_AT_ONCE = 10_000
 
 _SEGMENT = pa.schema([
@@ -126,7 +127,10 @@ def write_tokens(docs: DataFrame, path: str, tokenizer: str, end_id: int = END_I
             yield segment(part, first, keys, found)
 
     rows = docs.select(F.col(key).cast("long").alias("key"), F.col(text).alias("text"))
-    ordered = rows.orderBy(F.asc_nulls_first("key"), F.xxhash64("text"))
+    # Few large files, as a word is encoded once per task.
+    files = (rows.agg(F.sum(F.octet_length("text"))).first()[0] or 0) // FILE_BYTES + 1
+    order = [F.asc_nulls_first("key"), F.xxhash64("text")]
+    ordered = rows.repartitionByRange(files, *order).sortWithinPartitions(*order)
     ordered.mapInArrow(encode, _SEGMENT_DDL).write.parquet(path)
 
 

@@ -43,6 +43,7 @@ def test_token_files_hold_what_the_tokenizer_gives(spark, tmp_folder, monkeypatc
     rows = [tuple(r) for r in docs.collect()] + [(10 ** 6 + i, t) for i, t in enumerate(ODD)]
     rows += [(None, "no key"), (5, "again"), (5, "again")]
     monkeypatch.setattr(token_files, "SEGMENT_IDS", 5000)
+    monkeypatch.setattr(token_files, "FILE_BYTES", 50_000)
     frame = spark.createDataFrame([(k, t, 1) for k, t in rows], "doc_id long, text string, part int")
     token_files.write_tokens(frame.repartition(7), f"{tmp_folder}/{name}", path)
     got = sorted((r.start, r.doc_id, zlib.crc32(r.ids), len(r.ids) // 4)
