@@ -94,16 +94,24 @@ def sigma_threshold(df: DataFrame, column: str, k: float = 2.0, scale: int = 6)
     return df.agg(F.round(t, scale).cast(AMOUNT_TYPE).alias("_t"))
 
 
+def raw_threshold(df: DataFrame, column: str, k: float = 2.0) -> DataFrame:
+    """One row holding mean + k sample standard deviations as a double, not rounded."""
+    v = amount(column).cast("double")
+    return df.agg((F.avg(v) + F.lit(k) * F.stddev_samp(v)).alias("_t"))
+
+
 def winsorize(df: DataFrame, column: str, record_id: str, table: str, k: float = 2.0,
-              scale: int = 2, compare: str = "threshold", issue_id: str = "I007") -> Result:
+              scale: int = 2, compare: str = "threshold", issue_id: str = "I007",
+              threshold: Column | None = None) -> Result:
     """Cap amounts above T = mean + k sigma at T rounded to ``scale`` decimals.
 
     An amount above T is logged.  With ``compare='threshold'`` exactly the
     logged amounts are capped; with ``compare='rounded'`` every amount above
     the rounded cap is capped, which can include an amount between the cap
-    and T.  T is a one-row aggregate, computed once and planned as a literal.
+    and T.  T is a one-row aggregate, computed once and planned as a literal, unless
+    ``df`` is part of a table and the table's ``threshold`` is given.
     """
-    t = scalar(sigma_threshold(df, column, k))
+    t = scalar(sigma_threshold(df, column, k)) if threshold is None else threshold
     v = amount(column)
     cap = F.round(t, scale).cast(AMOUNT_TYPE)
     joined = df.withColumns({"_t": t, "_v": v, "_cap": cap,
@@ -130,21 +138,20 @@ def winsorize(df: DataFrame, column: str, record_id: str, table: str, k: float =
 
 def cap_ratio(df: DataFrame, column: str, base: str, record_id: str, table: str,
               factor: float = 2.0, k: float = 2.0, detect: str = "sigma",
-              issue_id: str = "I007") -> Result:
+              issue_id: str = "I007", threshold: Column | None = None) -> Result:
     """Cap ``column`` at ``factor`` times ``base`` where it is above that.
 
     With ``detect='sigma'`` the amounts above their own mean + k sigma are
     logged, so a logged line may be unchanged and a changed line unlogged;
     ``detect='ratio'`` logs exactly the changed lines.  A NULL base caps
-    nothing.
+    nothing.  ``threshold`` replaces the mean + k sigma of ``df`` where it is part of a table.
     """
     v, b = amount(column), amount(base)
     limit = (F.lit(factor) * b).cast(AMOUNT_TYPE)
     changed = F.coalesce(b.isNotNull() & (v > limit), F.lit(False))
     frame = df.withColumns({"_v": v, "_limit": limit, "_changed": changed})
     if detect == "sigma":
-        sv = v.cast("double")
-        f = scalar(df.agg((F.avg(sv) + F.lit(k) * F.stddev_samp(sv)).alias("_f")))
+        f = scalar(raw_threshold(df, column, k)) if threshold is None else threshold
         frame = frame.withColumn("_logged",
                                  F.coalesce(F.col("_v").cast("double") > f, F.lit(False)))
     elif detect == "ratio":
