@@ -130,6 +130,17 @@ def log_rows(found: DataFrame, catalog: DataFrame, start: int,
     return numbered.select(*LOG_COLUMNS, *keep)
 
 
+def describe_findings(found: DataFrame, run_ts: dt.datetime = DEFAULT_RUN_TS) -> DataFrame:
+    """Findings as log rows without a stored catalog, for streams; ``issue_log_id`` is up to the caller."""
+    severity = {code: level for code, _, level in ISSUE_KINDS}
+    ts = run_timestamp(run_ts)
+    return found.withColumns({
+        "detection_rule": _lookup(F.col("issue_id"), DETECTION_RULES),
+        "severity": _lookup(F.col("issue_id"), severity), "detected_at": ts, "pipeline_stage": F.lit(STAGE),
+        "analyst_note": F.lit(None).cast("string"),
+        "resolved_at": F.when(F.col("status") == "RESOLVED", ts)}).select(*LOG_COLUMNS)
+
+
 def _unseen(new_rows: DataFrame, stored: DataFrame, guard: Sequence[str],
             record: str) -> DataFrame:
     """New rows whose ``guard`` columns equal those of no stored row.

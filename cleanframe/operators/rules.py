@@ -17,8 +17,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ..functions.values import (AMOUNT_TYPE, DEFAULT_AS_OF, DEFAULT_FLOOR, amount,
-                                date_pair_text, is_invalid_amount, key_text, parse_day,
-                                valid_day)
+                                date_pair_text, is_amount, is_invalid_amount, key_text,
+                                parse_day, valid_day)
 from ..sources.landing import LOAD_ORDER
 from .lines import first_per_key
 from .scalars import scalar
@@ -84,6 +84,18 @@ def nullify_non_positive(df: DataFrame, column: str, record_id: str, table: str,
     return Result(data=data, issues=issues)
 
 
+def nullify_unreadable(df: DataFrame, column: str, record_id: str, table: str,
+                       issue_id: str = "I006") -> Result:
+    """Set text that is not a number to NULL; numbers of any sign stay.
+
+    Publishing casts amounts, and text that no cast can read would become NULL there
+    unseen.  NULL amounts are left alone and not logged.
+    """
+    bad = F.coalesce(~is_amount(column), F.lit(False))
+    issues = findings(df.where(bad), issue_id, table, column, key_text(record_id), F.col(column))
+    return Result(data=df.withColumn(column, F.when(~bad, F.col(column))), issues=issues)
+
+
 def sigma_threshold(df: DataFrame, column: str, k: float = 2.0, scale: int = 6) -> DataFrame:
     """One row holding T = mean + k sample standard deviations, rounded to ``scale``.
 

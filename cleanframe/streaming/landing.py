@@ -17,8 +17,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType, StructField, StructType, TimestampNTZType
 
-from ..functions.values import (DEFAULT_AS_OF, DEFAULT_FLOOR, date_pair_text, key_text,
-                                run_timestamp, valid_day)
+from ..functions.values import DEFAULT_AS_OF, DEFAULT_FLOOR, date_pair_text, key_text, valid_day
+from ..operators.audit import describe_findings
 from ..session import is_directory
 from ..sources.files import text_schema
 from ..sources.landing import LINE_ID, LOAD_ORDER, RAW_TABLES, table_path
@@ -133,13 +133,13 @@ def validate_orders_stream(stream: DataFrame, results: str, issues: str, checkpo
         batch = batch.persist()
         batch.drop("detected_value", "record_id").write.mode("overwrite").parquet(
             f"{results}/batch={batch_id}")
-        (batch.where(F.col("issue").isNotNull())
-         .select(F.col("issue").alias("issue_id"), F.lit("orders_staging").alias("table_name"),
-                 F.lit("purchased_at / delivered_at").alias("column_name"), "record_id",
-                 "detected_value", F.lit("OPEN").alias("status"),
-                 run_timestamp(run_ts).alias("detected_at"),
-                 F.lit("DATA_CLEANING").alias("pipeline_stage"), "source_file", "source_line")
-         .write.mode("overwrite").parquet(f"{issues}/batch={batch_id}"))
+        found = batch.where(F.col("issue").isNotNull()).select(
+            # Unique across batches, which hold far fewer rows than 2**46 each.
+            (F.monotonically_increasing_id() + F.lit(batch_id + 1) * F.lit(1 << 46)).alias("issue_log_id"),
+            F.col("issue").alias("issue_id"), F.lit("orders_staging").alias("table_name"),
+            F.lit("purchased_at / delivered_at").alias("column_name"), "record_id", "detected_value",
+            F.lit("OPEN").alias("status"))
+        describe_findings(found, run_ts).write.mode("overwrite").parquet(f"{issues}/batch={batch_id}")
         batch.unpersist()
 
     run_to_end(checked.writeStream.outputMode("append")

@@ -4,6 +4,8 @@ import tempfile
 import pytest
 from pyspark.sql import functions as F
 
+from cleanframe.operators.audit import LOG_COLUMNS
+from cleanframe.operators.constraints import constraint_violations
 from cleanframe.plans import repairs
 from cleanframe.plans.context import lines
 from cleanframe.streaming import jobs as J
@@ -76,6 +78,9 @@ def test_order_stream_matches_batch_rules(spark, tmp_folder):
     assert {(r[0], r[1]) for r in flagged if r[2] == "I010"} == i010
     issues = spark.read.parquet(os.path.join(run, "issue_log"))
     assert issues.count() == len(flagged)
+    assert constraint_violations(issues, "issue_log", [c for c in LOG_COLUMNS if c not in
+                                                       ("detected_value", "analyst_note", "resolved_at")],
+                                 ["issue_log_id"]).isEmpty()
 
 
 @pytest.mark.parametrize("job,sql", [
