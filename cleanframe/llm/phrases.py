@@ -25,16 +25,15 @@ WORDS = 4               # longest phrase
 LEAST = 30              # occurrences of a phrase worth scoring
 HELD_SHARE = 80         # a phrase with this percentage of its occurrences in a longer one is part of that
 TOP = 2000              # phrases reported per language
-GROUP_BYTES = 32 << 20  # text whose suffixes one group of trees holds, at most twice so much for one prefix
+GROUP_BYTES = 8 << 20   # text whose suffixes one group of trees holds, at most twice so much for one prefix
 NO_LANG = "und"
 
 BREAKS = separators((10, 13), *[(ord(c), ord(c)) for c in ".,;:!?"])
 BETWEEN = separators((9, 13), (32, 32)) | BREAKS
 _FACTOR = np.uint64(0xD6E8FEB86659FD93)
 _SUFFIX = pa.schema([("lang", pa.string()), ("group", pa.int64()), ("n", pa.int64()),
-                     ("phrase", pa.string()), *[(f"w{i}", pa.int64()) for i in range(WORDS)]])
-_SUFFIX_DDL = ("lang string, group long, n long, phrase string, "
-               + ", ".join(f"w{i} long" for i in range(WORDS)))
+                     ("phrase", pa.string())])
+_SUFFIX_DDL = "lang string, group long, n long, phrase string"
 
 
 def extend(prefix: np.ndarray, word: np.ndarray) -> np.ndarray:
@@ -51,7 +50,8 @@ class Block:
         known = sorted(set(langs))
         seeds = np.array([xxhash.xxh3_64_intdigest(lang.encode()) for lang in known], np.uint64)
         number = np.array([known.index(lang) for lang in langs])
-        self.lang = np.repeat(number, np.diff(bounds_of(texts, self.starts)))
+        self.bounds = bounds_of(texts, self.starts)
+        self.lang = np.repeat(number, np.diff(self.bounds))
         self.langs = known
         self.words = extend(seeds[self.lang], words)
         breaks = np.cumsum(BREAKS[self.data], dtype=np.int64)[self.starts]
@@ -88,8 +88,8 @@ def _suffixes(frequent: np.ndarray, heavy: np.ndarray, groups: int):
                 n = len(block.words)
                 totals = np.bincount(block.lang, minlength=len(block.langs))
                 yield pa.RecordBatch.from_pylist(
-                    [{"lang": lang, "group": 0, "n": int(total), "phrase": "", **dict.fromkeys(
-                        (f"w{i}" for i in range(WORDS)), 0)} for lang, total in zip(block.langs, totals)],
+                    [{"lang": lang, "group": 0, "n": int(total), "phrase": ""}
+                     for lang, total in zip(block.langs, totals)],
                     schema=_SUFFIX)
                 pair = block.joined & may_hold(frequent, block.pairs)
                 depth = may_hold(frequent, block.words).astype(np.int64)
@@ -97,15 +97,13 @@ def _suffixes(frequent: np.ndarray, heavy: np.ndarray, groups: int):
                     ahead = np.append(pair[i - 1:], np.zeros(i - 1, dtype=bool))[:n]
                     depth += (depth == i) & ahead
                 at = np.flatnonzero(depth)
-                words = np.zeros((WORDS, len(at)), np.uint64)
                 whole = depth[at].astype(np.uint64)
                 for i in range(WORDS):
                     there = depth[at] > i
-                    words[i, there] = block.words[at[there] + i]
-                    whole = extend(whole, words[i])
+                    whole[there] = extend(whole[there], block.words[at[there] + i])
                 whole, first, counts = np.unique(whole, return_index=True, return_counts=True)
-                at, words = at[first], words[:, first]
-                prefix = words[0].copy()
+                at = at[first]
+                prefix = block.words[at]
                 long = np.isin(prefix, heavy)
                 prefix[long] = block.pairs[at[long]]
                 long &= np.isin(prefix, heavy)
@@ -114,15 +112,18 @@ def _suffixes(frequent: np.ndarray, heavy: np.ndarray, groups: int):
                 yield pa.RecordBatch.from_arrays(
                     [pa.array(block.langs).take(pa.array(block.lang[at])),
                      pa.array((mix(prefix) % np.uint64(groups)).astype(np.int64)), pa.array(counts),
-                     pa.array(phrases, pa.string()), *[pa.array(w.view(np.int64)) for w in words]],
-                    schema=_SUFFIX)
+                     pa.array(phrases, pa.string())], schema=_SUFFIX)
     return rows
 
 
 def _count_tree(heavy: np.ndarray):
     """Build the tree of one group and return its frequent phrases with their counts."""
     def count(rows: pa.Table) -> pa.Table:
-        words = [np.array(rows[f"w{i}"]).view(np.uint64) for i in range(WORDS)]
+        block = Block([p.encode() for p in rows["phrase"].to_pylist()], rows["lang"].to_pylist())
+        words, length = np.zeros((WORDS, len(rows)), np.uint64), np.diff(block.bounds)
+        for i in range(WORDS):
+            there = length > i
+            words[i, there] = block.words[block.bounds[:-1][there] + i]
         order = np.lexsort(words[::-1])
         words = [w[order] for w in words]
         n, pair = np.array(rows["n"])[order], extend(words[0], words[1])
