@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import os
 from collections.abc import Iterator
+from itertools import repeat
 from string import ascii_lowercase, ascii_uppercase
 
 import numpy as np
@@ -22,9 +23,10 @@ from .simple8b import Packed, pack, unpack
 from .words import text_blocks
 
 END_ID = 1
-SEGMENT_IDS = 1 << 20     # ids after which a segment ends
+SEGMENT_IDS = 1 << 18     # ids after which a segment ends
+TEXT_BYTES = 1 << 20      # text encoded at a time
 FILE_BYTES = 1 << 27      # text of one file, written by one task
-WORDS_HELD = 3 << 18      # words whose ids a task remembers
+WORDS_HELD = 1 << 19      # words whose ids a task remembers
 _WORDS_AT_ONCE = 10_000
 
 _SEGMENT = pa.schema([
@@ -84,14 +86,18 @@ class Encoder:
                     np.array([len(ids) for ids in found], np.int64))
         if len(self.known) > WORDS_HELD:
             self._forget()
-        split = [text.replace("\n", " ").split(" ") for text in texts]
-        words = [word for part in split for word in part]
-        self._learn([word for word in set(words) if word not in self.known])
-        number = np.fromiter(map(self.known.__getitem__, words), np.int64, len(words))
+        if not texts:
+            return np.zeros(0, np.uint32), np.zeros(0, np.int64)
+        counts = [text.count("\n") + text.count(" ") + 1 for text in texts]
+        words = "\n".join(texts).replace("\n", " ").split(" ")
+        number = np.fromiter(map(self.known.get, words, repeat(-1)), np.int64, len(words))
+        new = np.flatnonzero(number < 0).tolist()
+        self._learn(list({words[i] for i in new}))
+        number[new] = [self.known[words[i]] for i in new]
         begin, size = self.begin[number], self.begin[number + 1] - self.begin[number]
         after = np.cumsum(size)
         at = np.repeat(begin - after + size, size) + np.arange(after[-1] if len(after) else 0)
-        edges = np.concatenate([[0], after])[np.cumsum([0] + [len(part) for part in split])]
+        edges = np.concatenate([[0], after])[np.cumsum([0] + counts)]
         return self.ids[at], np.diff(edges)
 
 
@@ -114,7 +120,7 @@ def write_tokens(docs: DataFrame, path: str, tokenizer: str, end_id: int = END_I
         encoder, part = Encoder(tokenizer), TaskContext.get().partitionId()
         first, held, keys, found = 0, 0, [], []
         for batch in batches:
-            for row, texts in text_blocks(batch.column("text")):
+            for row, texts in text_blocks(batch.column("text"), TEXT_BYTES):
                 ids, sizes = encoder.encode(texts)
                 ids = np.insert(ids, np.cumsum(sizes), end_id)
                 found.append((ids, sizes + 1))
