@@ -25,7 +25,7 @@ from .words import text_blocks
 END_ID = 1
 SEGMENT_IDS = 1 << 18     # ids after which a segment ends
 TEXT_BYTES = 1 << 20      # text encoded at a time
-FILE_BYTES = 1 << 27      # text of one file, written by one task
+FILE_BYTES = 1 << 26      # text of one file, written by one task
 WORDS_HELD = 1 << 19      # words whose ids a task remembers
 _WORDS_AT_ONCE = 10_000
 
