@@ -12,6 +12,8 @@ import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ..session import materialize
+
 LEAST_BITS = 1 << 20
 MOST_BITS = 1 << 30   # 128 MB
 
@@ -19,8 +21,9 @@ MOST_BITS = 1 << 30   # 128 MB
 def bitmap_of(hashes: DataFrame, column: str) -> np.ndarray:
     """Bitmap of a column of 64-bit hashes, built where the rows are.
 
-    ``hashes`` is read twice, to count and to build, so it should be a stored table.
+    The hashes are stored first, as they are read twice: to count and to build.
     """
+    hashes = materialize(hashes.select(column), "hashes")
     bits = min(max(1 << (16 * hashes.count()).bit_length(), LEAST_BITS), MOST_BITS)
     bit = F.col(column).bitwiseAND(F.lit(bits - 1)) + 1
     parts = (hashes.select(bit.alias("bit")).distinct()

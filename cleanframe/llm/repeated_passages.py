@@ -155,9 +155,8 @@ def repeated_runs(docs: DataFrame) -> DataFrame:
     ``docs`` has columns doc and text.  ``words`` holds the first word in its upper half and the end
     in its lower one; ``again`` tells that the document has the run before.
     """
-    repeated = materialize(docs.select("text").mapInArrow(_all_runs, "run long, n long")
-                           .groupBy("run").agg(F.sum("n").alias("n")).where("n > 1").select("run"),
-                           "repeated-runs")
+    repeated = (docs.select("text").mapInArrow(_all_runs, "run long, n long")
+                .groupBy("run").agg(F.sum("n").alias("n")).where("n > 1"))
     known = bitmap_of(repeated, "run")
 
     def occurrences(batches):
