@@ -69,7 +69,7 @@ MOST_LINKED = 0.5      # share of linked characters from which short blocks are
 class Block:
     """Text between two block-level tags, and the elements it lies in."""
 
-    path: tuple[str, ...]
+    path: int                       # number of the path in its page
     main: bool                      # inside an article or main element
     parts: list[str] = field(default_factory=list)
     links: list[str] = field(default_factory=list)      # those parts that are links
@@ -80,8 +80,9 @@ class Block:
 @dataclass
 class _Element:
     name: str
-    label: str                      # name with class and id, for the path
-    frame: bool
+    path: int
+    main: bool                      # it or an element around it is an article or main element
+    hidden: bool                    # in a frame part that no main element interrupts
 
 
 def _is_frame(name: str, labels: list[str], in_main: bool) -> bool:
@@ -91,38 +92,60 @@ def _is_frame(name: str, labels: list[str], in_main: bool) -> bool:
         _FRAME_WORDS.search(word) and not _LAYOUT_WORDS.search(word) for word in labels)
 
 
+@dataclass
+class Paths:
+    """The tag paths of one page, each given by the path around it and its last element.
+
+    Path 0 is the page itself.  A path has a larger number than those around it.
+    """
+
+    around: list[int] = field(default_factory=lambda: [0])
+    names: list[str] = field(default_factory=lambda: [""])
+    numbers: dict[tuple[int, str], int] = field(default_factory=dict)
+
+    def inner(self, around: int, name: str, label: str) -> int:
+        """The path that leads from ``around`` to an element; ``label`` has its class and id too."""
+        number = self.numbers.setdefault((around, label), len(self.names))
+        if number == len(self.names):
+            self.around.append(around)
+            self.names.append(name)
+        return number
+
+
 class _Reader:
     """Follows the open elements of one page and collects its text blocks."""
 
     def __init__(self):
-        self.open: list[_Element] = []
+        self.paths = Paths()
+        self.open: list[_Element] = [_Element("", 0, False, False)]
+        self.depths: dict[str, list[int]] = {}      # of the open elements by name, outermost first
         self.blocks: list[Block] = []
         self.current: Block | None = None
         self.link: int | None = None        # number of elements around the open link
 
+    def open_element(self, name: str, label: str, frame: bool) -> None:
+        last = self.open[-1]
+        self.depths.setdefault(name, []).append(len(self.open))
+        self.open.append(_Element(name, self.paths.inner(last.path, name, label),
+                                  last.main or name in _MAIN,
+                                  frame or last.hidden and name != "main"))
+
     def close_to(self, depth: int) -> None:
-        del self.open[depth:]
+        while len(self.open) > depth:
+            self.depths[self.open.pop().name].pop()
         if self.link is not None and depth < self.link:
             self.link = None
 
-    def depth_of(self, names: set[str]) -> int | None:
-        """Depth of the innermost open element with one of ``names``."""
-        return next((i for i in range(len(self.open) - 1, -1, -1) if self.open[i].name in names),
-                    None)
-
-    def in_main(self) -> bool:
-        return any(e.name in _MAIN for e in self.open)
-
-    def hidden(self) -> bool:
-        """Inside a frame part that no main element interrupts."""
-        inner = self.depth_of({"main"})
-        return any(e.frame for e in self.open[inner or 0:])
+    def depth_of(self, name: str) -> int | None:
+        """Depth of the innermost open element of that name."""
+        depths = self.depths.get(name)
+        return depths[-1] if depths else None
 
     def add_text(self, text: str) -> None:
-        if self.hidden():
+        if self.open[-1].hidden:
             return
         if self.current is None:
-            self.current = Block(tuple(e.label for e in self.open), self.in_main())
+            self.current = Block(self.open[-1].path, self.open[-1].main)
             self.blocks.append(self.current)
         self.current.parts.append(text)
         if self.link is not None:
@@ -131,7 +154,7 @@ class _Reader:
     def end_tag(self, name: str) -> None:
         if name == "a":
             self.link = None
-        depth = self.depth_of({name})
+        depth = self.depth_of(name)
         if depth is not None:
             self.close_to(depth)
         if name not in _INLINE:
@@ -139,8 +162,8 @@ class _Reader:
 
     def start_tag(self, name: str, attributes: str) -> None:
         labels = [w for m in _LABELS.finditer(attributes) for w in m[1].strip("\"'").split()]
-        frame = _is_frame(name, labels, self.in_main())
-        head = self.depth_of({"head"})
+        frame = _is_frame(name, labels, self.open[-1].main)
+        head = self.depth_of("head")
         if head is not None and name not in _HEAD:
             self.close_to(head)
         if name == "br":
@@ -151,26 +174,26 @@ class _Reader:
             self.link = len(self.open)
         if name in _INLINE:
             # Formatting is followed only to find the end of a frame part.
-            if name not in _VOID and (frame or self.hidden()):
-                self.open.append(_Element(name, name, frame))
+            if name not in _VOID and (frame or self.open[-1].hidden):
+                self.open_element(name, name, frame)
             return
         self.current = None
-        paragraph = self.depth_of({"p"})
+        paragraph = self.depth_of("p")
         if paragraph is not None:            # a block ends the paragraph before it
             self.close_to(paragraph)
         for group in _SIBLINGS:
-            if name in group and self.open and self.open[-1].name in group:
+            if name in group and self.open[-1].name in group:
                 self.close_to(len(self.open) - 1)
         if name not in _VOID:
-            self.open.append(_Element(name, ".".join([name, *labels]), frame))
+            self.open_element(name, ".".join([name, *labels]), frame)
 
 
 def _readable(parts: list[str]) -> str:
     return " ".join(unescape("".join(parts)).split())
 
 
-def read_blocks(html: str) -> list[Block]:
-    """Readable blocks of a page in order, without scripts, menus and other frame parts."""
+def read_blocks(html: str) -> tuple[list[Block], Paths]:
+    """Readable blocks of a page in order with its tag paths, without scripts, menus and other frame parts."""
     page, at = _Reader(), 0
     while at < len(html):
         token = _TOKEN.search(html, at)
@@ -193,10 +216,10 @@ def read_blocks(html: str) -> list[Block]:
     for block in page.blocks:
         block.text = _readable(block.parts)
         block.linked = min(len(_readable(block.links)), len(block.text))
-    return [b for b in page.blocks if b.text]
+    return [b for b in page.blocks if b.text], page.paths
 
 
-def content_paths(blocks: list[Block]) -> set[tuple[str, ...]]:
+def content_paths(blocks: list[Block]) -> set[int]:
     """Tag paths whose fused ratio reaches the threshold.
 
     Paths are measured against the page's best one, those in an article or
@@ -223,30 +246,29 @@ def main_text(html: str) -> str:
     Beside the blocks of the chosen paths, headings, lists and other short parts
     stay if they lie in the same element and are not lists of links.
     """
-    blocks = read_blocks(html)
+    blocks, tree = read_blocks(html)
     if not blocks:
         return ""
     paths = content_paths(blocks)
-    around = {path[:-1] for path in paths}
-    linked: dict[tuple[str, ...], list[int]] = {}
+    around = {tree.around[path] for path in paths}
+    linked: dict[int, list[int]] = {}
     for b in blocks:
         total = linked.setdefault(b.path, [0, 0])
         total[0] += b.linked
         total[1] += len(b.text)
 
-    def belongs(path: tuple[str, ...]) -> bool:
+    # Whether a path leads through companions only from such an element, or from one at all.
+    close, inside = [False], [False]
+    for outer, name in zip(tree.around[1:], tree.names[1:]):
+        close.append(name in _COMPANIONS and (outer in around or close[outer]))
+        inside.append(outer > 0 and (outer in around or inside[outer]))
+
+    def belongs(path: int) -> bool:
         if path in paths:
             return True
         if linked[path][0] >= MOST_LINKED * linked[path][1]:
             return False
-        names = [label.split(".")[0] for label in path]
-        depth = len(path)
-        while depth and names[depth - 1] in _COMPANIONS:
-            depth -= 1
-            if path[:depth] in around:
-                return True
-        return path in around or bool(names) and names[-1] == "h1" and any(
-            path[:n] in around for n in range(1, len(path)))
+        return path in around or close[path] or tree.names[path] == "h1" and inside[path]
 
     stays = {path: belongs(path) for path in linked}
     return "\n\n".join(b.text for b in blocks if stays[b.path])

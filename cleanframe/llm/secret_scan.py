@@ -11,7 +11,7 @@ from __future__ import annotations
 
 import math
 import re
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -98,12 +98,25 @@ def least_entropy(text: str) -> float | None:
     return next((bits for chars, bits in CLASSES if chars.fullmatch(text)), None)
 
 
+def joined(spans: Iterable[tuple[int, int]]) -> list[tuple[int, int]]:
+    """The stretches that ``spans`` cover, in order; overlapping spans give one."""
+    out: list[tuple[int, int]] = []
+    for start, end in sorted(spans):
+        if out and start < out[-1][1]:
+            out[-1] = out[-1][0], max(end, out[-1][1])
+        else:
+            out.append((start, end))
+    return out
+
+
 def secret_spans(text: str, allowed: re.Pattern) -> list[tuple[str, int, int]]:
     """All spans of ``text``, by start and then kind; ends are exclusive."""
     found = list(format_spans(text))
-    known = list(found)
+    known, at = joined((start, end) for _, start, end in found), 0
     for match in CANDIDATE.finditer(text):
-        if any(s < match.end() and match.start() < e for _, s, e in known):
+        while at < len(known) and known[at][1] <= match.start():
+            at += 1
+        if at < len(known) and known[at][0] < match.end():
             continue
         if is_allowed(match[0], allowed):
             continue
@@ -116,13 +129,17 @@ def secret_spans(text: str, allowed: re.Pattern) -> list[tuple[str, int, int]]:
     return sorted(found, key=lambda s: (s[1], KINDS.index(s[0]), s[2]))
 
 
+def allow_list(patterns: tuple[str, ...]) -> re.Pattern:
+    return re.compile("|".join(f"(?:{p})" for p in patterns) or r"(?!)")
+
+
 def find_secrets(text: str | Column, allowed: tuple[str, ...] = ALLOWED) -> Column:
     """Array of the secret spans of a text column; NULL and empty text give an empty array.
 
     Offsets count code points.  ``allowed`` patterns suppress entropy spans
     only: a known format is always reported.
     """
-    suppress = re.compile("|".join(f"(?:{p})" for p in allowed) or r"(?!)")
+    suppress = allow_list(allowed)
 
     def scan(column: pa.Array) -> pa.Array:
         spans = ([{"kind": k, "start": s, "end": e}
@@ -135,33 +152,27 @@ def find_secrets(text: str | Column, allowed: tuple[str, ...] = ALLOWED) -> Colu
     return F.arrow_udf(scan, SPAN_TYPE)(text)
 
 
-def replace_spans(text: Column, spans: Column, mask: str) -> Column:
-    """``text`` with every span replaced by ``mask``; overlapping spans give one mask.
+def redacted(text: str, spans: Iterable[tuple[int, int]], mask: str) -> str:
+    """``text`` with every span replaced by ``mask``; overlapping spans give one mask."""
+    parts, at = [], 0
+    for start, end in joined(spans):
+        parts += text[at:start], mask
+        at = end
+    return "".join([*parts, text[at:]])
 
-    ``spans`` are ordered by start.
-    """
-    start = F.struct(F.lit(1).alias("at"), F.lit("").alias("out"))
-
-    def step(done, span):
-        fresh = span["start"] + 1 >= done["at"]
-        gap = F.substring(text, done["at"], span["start"] + 1 - done["at"])
-        return F.struct(F.greatest(done["at"], span["end"] + 1).alias("at"),
-                        F.when(fresh, F.concat(done["out"], gap, F.lit(mask)))
-                        .otherwise(done["out"]).alias("out"))
-
-    whole = F.aggregate(spans, start, step,
-                        lambda done: F.concat(done["out"], F.substring(
-                            text, done["at"], F.length(text))))
-    return F.when(F.size(spans) > 0, whole).otherwise(text)
-
-
-def redact_secrets(docs: DataFrame, text: str = "text", mask: str = "[SECRET]") -> DataFrame:
-    """``docs`` with every secret in column ``text`` replaced; nothing else changes."""
-    spans = "_secret_spans"
-    while spans in docs.columns:
-        spans += "_"
-    found = docs.withColumn(spans, find_secrets(text))
-    return found.withColumn(text, replace_spans(F.col(text), F.col(spans), mask)).drop(spans)
+
+def redact_secrets(docs: DataFrame, text: str = "text", mask: str = "[SECRET]",
+                   allowed: tuple[str, ...] = ALLOWED) -> DataFrame:
+    """``docs`` with every secret in column ``text`` replaced; nothing else changes, NULL stays."""
+    suppress = allow_list(allowed)
+
+    def redact(column: pa.Array) -> pa.Array:
+        texts = (t.as_py() for t in column)
+        return pa.array([t and redacted(t, [s[1:] for s in secret_spans(t, suppress)], mask)
+                         for t in texts], type=pa.string())
+
+    redact.__annotations__ = {"column": pa.Array, "return": pa.Array}
+    return docs.withColumn(text, F.arrow_udf(redact, "string")(text))
 
 
 def spans_text(spans: Column) -> Column:

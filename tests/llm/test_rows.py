@@ -2,6 +2,7 @@
 
 import random
 import re
+import time
 
 import pytest
 
@@ -65,6 +66,28 @@ def test_main_text(spark):
         "Head\n\nA long text, with marks, and more of it.\n\nShort.", "", "", ""]
 
 
+@pytest.mark.parametrize("page", ["<div>some text, here", "<li><h2>a", "</p></x><main>"])
+def test_time_to_read_a_page_grows_with_its_length(page):
+    def seconds(n: int) -> float:
+        start = time.process_time()
+        html_text.main_text(page * n)
+        return time.process_time() - start
+
+    assert min(seconds(16_000) for _ in range(3)) < 8 * min(seconds(4_000) for _ in range(3))
+
+
+def test_time_to_find_secrets_grows_with_the_text():
+    def seconds(n: int) -> float:
+        text = f"{'0a' * 16} {'Zx81kQp9LmW72bTr5Yh3VnA0'} " * n
+        start = time.process_time()
+        found = secret_scan.secret_spans(text, re.compile("(?!)"))
+        assert len(found) == 2 * n
+        secret_scan.redacted(text, [span[1:] for span in found], "*")
+        return time.process_time() - start
+
+    assert min(seconds(8_000) for _ in range(3)) < 8 * min(seconds(2_000) for _ in range(3))
+
+
 def test_article_element_is_no_substitute_for_the_ratios():
     long = ["The river rose in spring, and the mill stood still for weeks, as it had before.",
             "In May the wheel turned again, slowly at first, then as it always had, day and night."]
