@@ -27,7 +27,8 @@ SEGMENT_IDS = 1 << 18     # ids after which a segment ends
 TEXT_BYTES = 1 << 20      # text encoded at a time
 FILE_BYTES = 1 << 26      # text of one file, written by one task
 WORDS_HELD = 1 << 19      # words whose ids a task remembers
-_WORDS_AT_ONCE = 10_000
+_WORDS_AT_ONCE = 3_000
+_MARK = "\x01"            # stands between words that are encoded together
 
 _SEGMENT = pa.schema([
     ("part", pa.int32()), ("first", pa.int64()), ("n_ids", pa.int64()), ("doc_ids", pa.list_(pa.int64())),
@@ -55,23 +56,42 @@ class Encoder:
         normal = self.tokenizer.normalizer
         self.one_case = normal is not None and (
             normal.normalize_str(ascii_uppercase) == normal.normalize_str(ascii_lowercase))
+        mark = self._ids([_MARK])[0]
+        self.mark = mark[0] if len(mark) == 1 else None
         self.special = [text.lower().encode() for text in special]
         self._forget()
 
     def _ids(self, texts: list[str]) -> list[list[int]]:
-        return [e.ids for e in self.tokenizer.encode_batch(texts, add_special_tokens=False)]
+        return [e.ids for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
+
+    def _flat_ids(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        found = self._ids(texts)
+        return (np.array([i for ids in found for i in ids], np.uint32),
+                np.array([len(ids) for ids in found], np.int64))
+
+    def _word_ids(self, words: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of all words in a row, and their number per word.
+
+        One text of all words takes half the time of each on its own.  Where the words
+        give the mark's id too, its places do not tell them apart, and each is encoded alone.
+        """
+        if self.mark is not None:
+            ids = np.array(self._ids([f" {_MARK} ".join(words)])[0], np.uint32)
+            marks = np.flatnonzero(ids == self.mark)
+            if len(marks) == len(words) - 1:
+                return np.delete(ids, marks), np.diff(marks, prepend=-1, append=len(ids)) - 1
+        return self._flat_ids(words)
 
     def _forget(self) -> None:
         self.known: dict[str, int] = {}
         self.ids, self.begin = np.zeros(0, np.uint32), np.zeros(1, np.int64)
 
     def _learn(self, words: list[str]) -> None:
-        for at in range(0, len(words), _WORDS_AT_ONCE):
-            found = self._ids(words[at:at + _WORDS_AT_ONCE])
-            self.known.update(zip(words[at:], range(len(self.known), len(self.known) + len(found))))
-            sizes = np.cumsum([len(ids) for ids in found])
-            self.begin = np.append(self.begin, self.begin[-1] + sizes)
-            self.ids = np.append(self.ids, np.array([i for ids in found for i in ids], np.uint32))
+        groups = [words[at:at + _WORDS_AT_ONCE] for at in range(0, len(words), _WORDS_AT_ONCE)]
+        ids, sizes = zip((self.ids, np.zeros(0, np.int64)), *map(self._word_ids, groups))
+        self.known.update(zip(words, range(len(self.known), len(self.known) + len(words))))
+        self.begin = np.append(self.begin, self.begin[-1] + np.cumsum(np.concatenate(sizes)))
+        self.ids = np.concatenate(ids)
 
     def _read(self, text: bytes) -> str:
         lower = text.lower() if self.one_case else text
@@ -81,9 +101,7 @@ class Encoder:
         """The ids of all texts in a row, and their number per text."""
         texts = [self._read(text) for text in texts]
         if not self.by_word:
-            found = self._ids(texts)
-            return (np.array([i for ids in found for i in ids], np.uint32),
-                    np.array([len(ids) for ids in found], np.int64))
+            return self._flat_ids(texts)
         if len(self.known) > WORDS_HELD:
             self._forget()
         if not texts:

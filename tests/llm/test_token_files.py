@@ -59,6 +59,14 @@ def test_token_files_hold_what_the_tokenizer_gives(spark, tmp_folder, monkeypatc
         assert sorted(want[key]) == sorted((c, n) for _, k, c, n in got if k == key)
 
 
+def test_words_that_hold_the_mark_between_words():
+    encoder = token_files.Encoder(os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"))
+    texts = ["a \x01 b", "\x01", "c\x01d e", "", "it's  <|endoftext|>x\n"]
+    ids, sizes = encoder.encode([t.encode() for t in texts])
+    want = [encoder.tokenizer.encode(t, add_special_tokens=False).ids for t in texts]
+    assert ids.tolist() == [i for w in want for i in w] and sizes.tolist() == [len(w) for w in want]
+
+
 def test_no_documents(spark, tmp_folder):
     none = spark.createDataFrame([], "doc_id long, text string")
     path = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
