@@ -22,8 +22,9 @@ broadcast a parent side it measures small.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ..functions.values import key_text
@@ -228,27 +229,71 @@ def cascade(parent: DataFrame, children: dict[str, DataFrame], key: str) -> dict
     return out
 
 
-def prune_to_fixpoint(frames: dict[str, DataFrame],
-                      links: Sequence[tuple[str, str, str, str]],
-                      hot_split_keys: Sequence[str] = ()) -> dict[str, DataFrame]:
-    """Apply semi joins ``(child, child_key, parent, parent_key)`` until nothing changes.
+Link = tuple[str, str, str, str]        # child, its key, parent, its key
+
+
+def surviving_keys(frames: dict[str, DataFrame], links: Sequence[Link]) -> dict[str, DataFrame]:
+    """The distinct keys of each frame that are left once no row lacks a parent.
 
-    Each link's result is written to the checkpoint folder as soon as it is
-    computed, so no chain of joins is ever recomputed and the plan does not
-    grow round by round.  After each round the children's row counts
-    (scalars) are compared with the round before.  Frames that are only
-    parents never change and are read as they are.
+    The first round looks for children without a parent.  Each later one looks only at
+    the keys that the round before removed, and only these are written.  A NULL child
+    key has no parent.
     """
-    current = dict(frames)
-    children = list(dict.fromkeys(child for child, _, _, _ in links))
-    counts = {name: None for name in children}
-    while True:                              # rows only ever go, so this ends
+    columns = {name: sorted({ck for child, ck, _, _ in links if child == name}
+                            | {pk for _, _, parent, pk in links if parent == name})
+               for name in frames}
+    first, removed = {}, {name: [] for name in frames}
+    for name, frame in frames.items():
+        present = reduce(Column.__and__, [F.col(ck).isNotNull() for child, ck, _, _ in links
+                                          if child == name], F.lit(True))
+        first[name] = materialize(frame.select(*columns[name])
+                                  .where(present).distinct(), f"fixpoint-keys-{name}")
+    alive, lost = dict(first), None
+    while lost is None or lost:              # keys only ever go, so this ends
+        found: dict[str, list[DataFrame]] = {}
         for child, ck, parent, pk in links:
-            kept = keep_matched(current[child], key_set(current[parent], pk), ck,
-                                hot_split=ck in hot_split_keys)
-            current[child] = materialize(kept, f"fixpoint-{child}")
-        new_counts = {name: current[name].count() for name in children}
-        if new_counts == counts:
-            return current
-        counts = new_counts
+            if lost is None:
+                gone = key_set(alive[child], ck).join(key_set(alive[parent], pk), "_key", "left_anti")
+            elif parent not in lost:
+                continue
+            else:
+                gone = key_set(lost[parent], pk)
+                if len(columns[parent]) > 1:     # another row may still hold the key
+                    gone = gone.join(key_set(alive[parent], pk), "_key", "left_anti")
+            found.setdefault(child, []).append(keep_matched(alive[child], gone, ck))
+        lost = {}
+        for child, parts in found.items():
+            rows = materialize(reduce(DataFrame.unionByName, parts).distinct(),
+                               f"fixpoint-removed-{child}")
+            if not rows.isEmpty():
+                lost[child] = rows
+                removed[child].append(rows)
+        for child in lost:
+            alive[child] = first[child].subtract(reduce(DataFrame.unionByName, removed[child]))
+    return alive
+
+
+def prune_to_fixpoint(frames: dict[str, DataFrame], links: Sequence[Link],
+                      hot_split_keys: Sequence[str] = ()) -> dict[str, DataFrame]:
+    """Remove rows that lack a parent in any of ``links`` until none does.
 
+    Parents that are no children never change, so their links are applied once, first.
+    What then depends on each other is settled on distinct keys alone.  Whole rows are
+    joined to the keys that are left once, at the end.
+    """
+    children, parents = {link[0] for link in links}, {link[2] for link in links}
+    left = dict(frames)
+
+    def prune(chosen: list[Link], by: dict[str, DataFrame]) -> None:
+        for child, ck, parent, pk in chosen:
+            left[child] = keep_matched(left[child], key_set(by[parent], pk), ck,
+                                       hot_split=ck in hot_split_keys)
+
+    prune([link for link in links if link[2] not in children], frames)
+    mutual = [link for link in links if link[0] in parents and link[2] in children]
+    names = {name for link in mutual for name in (link[0], link[2])}
+    for name in names:
+        left[name] = materialize(left[name], f"fixpoint-{name}")
+    keys = surviving_keys({name: left[name] for name in names}, mutual)
+    prune([link for link in links if link[2] in children], {**left, **keys})
+    return left

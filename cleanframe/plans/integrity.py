@@ -15,7 +15,7 @@ from ..functions.values import key_text
 from ..operators import audit as A
 from ..operators import integrity as I
 from ..session import materialize
-from ..sources.landing import read_table
+from ..sources.landing import landed_lines, read_table
 from .context import lines, persist
 
 ITEMS, ORDERS, PAYMENTS = "order_items_staging", "orders_staging", "payments_staging"
@@ -157,9 +157,9 @@ def cascade_orphans_to_fixpoint(spark: SparkSession, folder: str) -> DataFrame:
     """Orders left after removing orphans and childless orders until nothing changes."""
     frames = {"customers": read_table(spark, folder, "customers_raw").select("customer_id"),
               "products": read_table(spark, folder, "products_raw").select("product_id"),
-              "orders": lines(spark, folder, "orders_raw"),
-              "items": lines(spark, folder, "order_items_raw"),
-              "payments": lines(spark, folder, "payments_raw")}
+              "orders": landed_lines(spark, folder, "orders_raw", ["order_id", "customer_id"], []),
+              "items": landed_lines(spark, folder, "order_items_raw", ["order_id", "product_id"], []),
+              "payments": landed_lines(spark, folder, "payments_raw", ["order_id"], [])}
     links = [("orders", "customer_id", "customers", "customer_id"),
              ("items", "product_id", "products", "product_id"),
              ("items", "order_id", "orders", "order_id"),
