@@ -8,9 +8,11 @@ every column in one pass with a map-side combine.
 from __future__ import annotations
 
 import datetime as dt
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
+from dataclasses import dataclass
+from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ..functions.text import fold_latin, is_spaced_words
@@ -96,10 +98,13 @@ def sigma_outliers(df: DataFrame, column: str, k: float = 2.0) -> DataFrame:
             .where(amount(column).cast("double") > F.col("threshold")))
 
 
+def is_ratio_outlier(column: str, base: str, factor: float = 2.0) -> Column:
+    """``column`` exceeds ``factor`` times a positive ``base``."""
+    return (amount(base) > 0) & (amount(column) > F.lit(factor) * amount(base))
+
+
 def ratio_outliers(df: DataFrame, column: str, base: str, factor: float = 2.0) -> DataFrame:
-    """Rows where ``column`` exceeds ``factor`` times a positive ``base``."""
-    b = amount(base)
-    return df.where((b > 0) & (amount(column) > F.lit(factor) * b))
+    return df.where(is_ratio_outlier(column, base, factor))
 
 
 def malformed_date_counts(df: DataFrame, column: str) -> DataFrame:
@@ -109,15 +114,44 @@ def malformed_date_counts(df: DataFrame, column: str) -> DataFrame:
             .groupBy(c.alias("value")).agg(F.count(F.lit(1)).alias("row_count")))
 
 
+def any_of(columns: Sequence[str], test: Callable[[Column], Column]) -> Column:
+    """Whether ``test`` holds for one of the columns; NULL counts as no."""
+    return reduce(Column.__or__, [F.coalesce(test(F.col(c)), F.lit(False)) for c in columns],
+                  F.lit(False))
+
+
+def is_out_of_range(columns: Sequence[str], floor_text: str = "2000-01-01",
+                    as_of: dt.date = DEFAULT_AS_OF) -> Column:
+    """A date text is below the floor, or starts with a day after ``as_of``."""
+    return (any_of(columns, lambda c: c < F.lit(floor_text))
+            | any_of(columns, lambda c: parse_day(F.substring(c, 1, 10)) > F.lit(as_of)))
+
+
+def is_blank(columns: Sequence[str]) -> Column:
+    """A column is '' or only spaces (tabs are not blank)."""
+    return any_of(columns, lambda c: F.trim(c) == F.lit(""))
+
+
+def has_illegal_characters(columns: Sequence[str], allowed: str = "0-9-") -> Column:
+    """A column holds a character outside the ``allowed`` class."""
+    return any_of(columns, lambda c: c.rlike(f"[^{allowed}]"))
+
+
+def has_time(columns: Sequence[str]) -> Column:
+    """A date text carries a 'T' or a ' HH:MM' time part."""
+    return any_of(columns, lambda c: c.contains("T") | c.rlike(
+        "[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}"))
+
+
+def is_impossible(columns: Sequence[str]) -> Column:
+    """The dates are all well shaped, none '0000-00-00', and one is not a real day."""
+    return (~any_of(columns, lambda c: c.isNull() | ~c.rlike(DATE_SHAPE) | (c == F.lit("0000-00-00")))
+            & any_of(columns, lambda c: parse_day(c).isNull()))
+
+
 def dates_out_of_range(df: DataFrame, columns: Sequence[str], floor_text: str = "2000-01-01",
                        as_of: dt.date = DEFAULT_AS_OF) -> DataFrame:
-    """Rows with a date text below the floor, or starting with a day after ``as_of``."""
-    cond = F.lit(False)
-    for c in columns:
-        leading_day = parse_day(F.substring(F.col(c), 1, 10))
-        cond = cond | F.coalesce(F.col(c) < F.lit(floor_text), F.lit(False)) \
-            | F.coalesce(leading_day > F.lit(as_of), F.lit(False))
-    return df.where(cond)
+    return df.where(is_out_of_range(columns, floor_text, as_of))
 
 
 def sequence_violations(df: DataFrame, earlier: str, later: str) -> DataFrame:
@@ -126,42 +160,51 @@ def sequence_violations(df: DataFrame, earlier: str, later: str) -> DataFrame:
 
 
 def blank_values(df: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """Rows where a column is '' or only spaces (tabs are not blank)."""
-    cond = F.lit(False)
-    for c in columns:
-        cond = cond | F.coalesce(F.trim(F.col(c)) == F.lit(""), F.lit(False))
-    return df.where(cond)
+    return df.where(is_blank(columns))
 
 
 def illegal_characters(df: DataFrame, columns: Sequence[str], allowed: str = "0-9-") -> DataFrame:
-    """Rows where a column holds a character outside the ``allowed`` class."""
-    cond = F.lit(False)
-    for c in columns:
-        cond = cond | F.coalesce(F.col(c).rlike(f"[^{allowed}]"), F.lit(False))
-    return df.where(cond)
+    return df.where(has_illegal_characters(columns, allowed))
 
 
 def dates_with_time(df: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """Rows where a date text carries a 'T' or a ' HH:MM' time part."""
-    cond = F.lit(False)
-    for c in columns:
-        x = F.col(c)
-        cond = cond | F.coalesce(
-            x.contains("T") | x.rlike("[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}"),
-            F.lit(False))
-    return df.where(cond)
+    return df.where(has_time(columns))
 
 
 def impossible_dates(df: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """Rows whose dates are all well shaped, none '0000-00-00', and one is not a real day."""
-    shaped = F.lit(True)
-    unreal = F.lit(False)
-    for c in columns:
-        x = F.col(c)
-        shaped = shaped & F.coalesce(x.rlike(DATE_SHAPE) & (x != F.lit("0000-00-00")),
-                                     F.lit(False))
-        unreal = unreal | parse_day(x).isNull()
-    return df.where(shaped & unreal)
+    return df.where(is_impossible(columns))
+
+
+@dataclass(frozen=True)
+class RowTest:
+    """A profile that looks at one row at a time, and how its findings are listed.
+
+    ``per`` is ``line`` (each failing line), ``value`` (lines counted per value) or
+    ``pair`` (each pair of key and value once).
+    """
+
+    profile: str
+    column: str
+    fails: Column
+    value: Column
+    key: Column | None = None
+    per: str = "value"
+
+
+def row_findings(df: DataFrame, tests: Sequence[RowTest], line_id: Sequence[str]) -> DataFrame:
+    """The findings of all ``tests`` in one scan: profile, column_name, record_key, value, row_count.
+
+    Each row is tagged with the tests it fails, and the tags are counted together.
+    """
+    tags = [F.when(t.fails, F.struct(
+        F.lit(t.profile).alias("profile"), F.lit(t.column).alias("column_name"),
+        (F.lit(None) if t.key is None else t.key).cast("string").alias("record_key"),
+        t.value.cast("string").alias("value"), F.lit(t.per == "pair").alias("once"),
+        F.when(F.lit(t.per == "line"), F.struct(*line_id)).alias("line"))) for t in tests]
+    found = df.select(F.inline(F.filter(F.array(*tags), lambda tag: tag.isNotNull())))
+    return (found.groupBy(*found.columns).agg(F.count(F.lit(1)).alias("n"))
+            .select("profile", "column_name", "record_key", "value",
+                    F.when(F.col("once"), 1).otherwise(F.col("n")).cast("long").alias("row_count")))
 
 
 def top_values(df: DataFrame, column: str, k: int = 10) -> DataFrame:

@@ -12,10 +12,11 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from ..functions.text import LATIN_ACCENTED, LATIN_BASE, PT_ACCENTED
+from ..functions.text import LATIN_ACCENTED, LATIN_BASE, PT_ACCENTED, is_spaced_words
+from ..functions.values import DATE_SHAPE, amount, is_negative_amount, is_non_positive_amount
 from ..operators import profile as P
 from ..operators.scalars import scalar
-from ..sources.landing import RAW_TABLES, landed_lines, read_table
+from ..sources.landing import LINE_ID, RAW_TABLES, landed_lines, read_table
 from .layers import ingest_all, stage_as_folder
 from .store import RunStore
 
@@ -355,6 +356,44 @@ def profile_staging_tables(spark: SparkSession, folder: str) -> DataFrame:
     return profile_folder(spark, staged)
 
 
+def _row_tests(spark: SparkSession, folder: str) -> dict[str, list[P.RowTest]]:
+    """The profiles that look at one row at a time, by table."""
+    def amounts(table: str, column: str) -> list[P.RowTest]:
+        most = scalar(P.amount_threshold(landed_lines(spark, folder, table, [column], []), column))
+        return [P.RowTest("non_positive_amount", column, is_non_positive_amount(column), F.col(column)),
+                P.RowTest("sigma_outlier", column, amount(column).cast("double") > most, F.col(column))]
+
+    tests = {t: amounts(t, c) for t, c in _AMOUNT_COLUMNS}
+    tests["order_items_raw"] += [
+        P.RowTest("negative_freight", "freight_value", is_negative_amount("freight_value"),
+                  F.col("freight_value")),
+        P.RowTest("freight_ratio_outlier", "freight_value", P.is_ratio_outlier("freight_value", "price"),
+                  F.col("freight_value"), F.col("order_id"), per="line")]
+    for t, key, c, chars in _NAME_COLUMNS:
+        tests.setdefault(t, []).append(P.RowTest(
+            "pattern_violation", c, ~is_spaced_words(c, chars), F.col(c), F.col(key), per="pair"))
+    both = F.concat_ws(" | ", *[F.coalesce(c, F.lit("")) for c in ORDER_DATES])
+    tests["orders_raw"] = [
+        P.RowTest("malformed_date", c, ~F.col(c).rlike(DATE_SHAPE), F.col(c)) for c in ORDER_DATES]
+    tests["orders_raw"] += [
+        P.RowTest(name, " / ".join(ORDER_DATES), fails, both, F.col("order_id"), per="line")
+        for name, fails in [("date_out_of_range", P.is_out_of_range(ORDER_DATES)),
+                            ("date_sequence", F.col("delivered_at") < F.col("purchased_at")),
+                            ("blank_date", P.is_blank(ORDER_DATES)),
+                            ("date_illegal_chars", P.has_illegal_characters(ORDER_DATES)),
+                            ("date_with_time", P.has_time(ORDER_DATES)),
+                            ("impossible_date", P.is_impossible(ORDER_DATES))]]
+    return tests
+
+
+def profile_rows(spark: SparkSession, folder: str) -> DataFrame:
+    """All findings of profiles that look at one row at a time, with one scan per table."""
+    return _union([
+        _tag(P.row_findings(landed_lines(spark, folder, t, None, []), tests, LINE_ID), table_name=t)
+        for t, tests in _row_tests(spark, folder).items()]).select(
+        "profile", "table_name", "column_name", "record_key", "value", "row_count")
+
+
 def profile_folder(spark: SparkSession, folder: str) -> DataFrame:
     """Every profile of this module over one folder, as one long table of findings."""
     parts = [
@@ -367,11 +406,7 @@ def profile_folder(spark: SparkSession, folder: str) -> DataFrame:
         parts.append(_long_findings(
             P.duplicate_keys(landed_lines(spark, folder, t, [k], []), k),
             "duplicate_key", t, k, "key_value", "key_value", "row_count"))
-    for row in _NAME_COLUMNS:
-        t, key, c, chars = row
-        parts.append(_long_findings(P.pattern_violations(read_table(spark, folder, t), key, c,
-                                                         chars),
-                                    "pattern_violation", t, c, "record_key", "value"))
+    parts.append(profile_rows(spark, folder))
     variants = profile_spelling_variants(spark, folder).where(F.size("spellings") > 1)
     parts.append(variants.select(
         F.lit("spelling_variants").alias("profile"), "table_name", "column_name",
@@ -383,32 +418,6 @@ def profile_folder(spark: SparkSession, folder: str) -> DataFrame:
                                 F.col("child_column").alias("column_name"),
                                 F.col("missing_value").alias("record_key"),
                                 F.col("missing_value").alias("value"), "row_count"))
-    for name, job in [("non_positive_amount", profile_non_positive_amounts),
-                      ("sigma_outlier", profile_sigma_outliers)]:
-        parts.append(job(spark, folder).select(
-            F.lit(name).alias("profile"), "table_name", "column_name",
-            F.lit(None).cast("string").alias("record_key"), "value", "row_count"))
-    parts.append(_long_findings(profile_negative_freight(spark, folder), "negative_freight",
-                                "order_items_raw", "freight_value", None, "value", "row_count"))
-    parts.append(_long_findings(profile_freight_ratio_outliers(spark, folder),
-                                "freight_ratio_outlier", "order_items_raw", "freight_value",
-                                "order_id", "freight_value"))
-    parts.append(profile_malformed_dates(spark, folder).select(
-        F.lit("malformed_date").alias("profile"), F.lit("orders_raw").alias("table_name"),
-        "column_name", F.lit(None).cast("string").alias("record_key"), "value", "row_count"))
-    for name, job in [("date_out_of_range", profile_dates_out_of_range),
-                      ("date_sequence", profile_date_sequence),
-                      ("blank_date", profile_blank_strings),
-                      ("date_illegal_chars", profile_date_illegal_chars),
-                      ("date_with_time", profile_dates_with_time),
-                      ("impossible_date", profile_impossible_dates)]:
-        parts.append(job(spark, folder).select(
-            F.lit(name).alias("profile"), F.lit("orders_raw").alias("table_name"),
-            F.lit("purchased_at / delivered_at").alias("column_name"),
-            F.col("order_id").alias("record_key"),
-            F.concat_ws(" | ", F.coalesce("purchased_at", F.lit("")),
-                        F.coalesce("delivered_at", F.lit(""))).alias("value"),
-            F.lit(1).cast("long").alias("row_count")))
     parts.append(profile_key_skew(spark, folder).select(
         F.lit("key_skew").alias("profile"), "table_name", "column_name",
         F.col("key_value").alias("record_key"), F.col("rank").cast("string").alias("value"),

@@ -67,3 +67,40 @@ def test_approx_quantiles_within_one_percent_of_rank(spark, folder):
         assert positions, (table, column, q, value)
         best = min(abs(p - target) for p in positions)
         assert best <= 0.01 * n, (table, column, q, value, best, n)
+
+
+# Profiles that look at one row at a time, with the columns that hold the key and the value found.
+ROW_PROFILES = [
+    ("non_positive_amount", J.profile_non_positive_amounts, None),
+    ("sigma_outlier", J.profile_sigma_outliers, None),
+    ("negative_freight", J.profile_negative_freight, None),
+    ("malformed_date", J.profile_malformed_dates, None),
+    ("pattern_violation", J.profile_name_pattern_violations, "record_key"),
+    ("freight_ratio_outlier", J.profile_freight_ratio_outliers, "order_id"),
+    ("date_out_of_range", J.profile_dates_out_of_range, "order_id"),
+    ("date_sequence", J.profile_date_sequence, "order_id"),
+    ("blank_date", J.profile_blank_strings, "order_id"),
+    ("date_illegal_chars", J.profile_date_illegal_chars, "order_id"),
+    ("date_with_time", J.profile_dates_with_time, "order_id"),
+    ("impossible_date", J.profile_impossible_dates, "order_id"),
+]
+
+
+@pytest.mark.parametrize("folder", ["sf0.001", "odd"])
+def test_one_scan_finds_what_each_profile_finds(spark, folder):
+    def finding(name, key, row):
+        if "delivered_at" in row:
+            value = f"{row['purchased_at'] or ''} | {row['delivered_at'] or ''}"
+        else:
+            value = row["value"] if "value" in row else row["freight_value"]
+        return name, row.get("column_name"), key and row[key], value, row.get("row_count", 1)
+
+    path = data_dir(folder)
+    want = [finding(name, key, row.asDict()) for name, job, key in ROW_PROFILES
+            for row in job(spark, path).collect()]
+    named = {name for name, column, *_ in want if column}
+    found = J.profile_rows(spark, path)
+    got = [(r.profile, r.column_name if r.profile in named else None, r.record_key, r.value, r.row_count)
+           for r in found.collect()]
+    assert sorted(got, key=str) == sorted(want, key=str)
+    assert found._jdf.queryExecution().sparkPlan().toString().count("FileScan") == 5
