@@ -25,7 +25,7 @@ def _lines(spark: SparkSession, folder: str, name: str) -> DataFrame:
              .agg((F.count(F.lit(1)) - 1).alias("copies")))
     money = MONEY.get(name)
     value = F.when(is_positive_amount(money), amount(money)) if money else F.lit(None).cast(AMOUNT_TYPE)
-    return lines.withColumn("value", value)
+    return materialize(lines.withColumn("value", value), f"lines-{name}")
 
 
 def _total(rows: DataFrame, name: str, outcome: Column, count: str = "1", value: str = "value") -> DataFrame:
@@ -41,9 +41,12 @@ def _first_lines(lines: DataFrame, name: str) -> tuple[DataFrame, DataFrame, Dat
     keys = KEYS[name]
     payload = [c for c in lines.columns if c not in (*keys, *LOAD_ORDER, "copies")]
     whole = reduce(lambda a, b: a & b, [F.col(k).isNotNull() for k in keys])
-    found = (lines.where(whole).groupBy(*keys)
-             .agg(F.min(F.struct(*LOAD_ORDER, *payload)).alias("first"), F.count(F.lit(1)).alias("n"),
-                  F.sum("value").alias("total")))
+    found = materialize(
+        lines.where(whole).groupBy(*keys)
+        .agg(F.min(F.struct(*LOAD_ORDER, *payload)).alias("first"), F.count(F.lit(1)).alias("n"),
+             F.sum("value").alias("total"))
+        .select(*keys, F.struct(*[F.col(f"first.{c}") for c in payload]).alias("first"), "n", "total"),
+        f"first-lines-{name}")
     repeated = _total(found, name, F.lit("repeated_key"), "n - 1",
                       "coalesce(total, 0) - coalesce(first.value, 0)")
     firsts = found.select(*keys, *[F.col(f"first.{c}").alias(c) for c in payload])
@@ -71,16 +74,17 @@ def cleaning_outcomes(spark: SparkSession, folder: str) -> DataFrame:
     totals += [_total(firsts[name], name, F.lit("clean")) for name in ("customers_raw", "products_raw")]
 
     products = key_set(firsts["products_raw"], "product_id")
-    sold = key_set(keep_matched(lines["order_items_raw"], products, "product_id", hot_split=True), "order_id")
+    sold = key_set(keep_matched(lines["order_items_raw"], products, "product_id", hot_split=True,
+                                stored=True), "order_id")
     orders = mark_matched(firsts["orders_raw"], key_set(firsts["customers_raw"], "customer_id"),
-                          "customer_id", hot_split=True).withColumnRenamed("_found", "known")
+                          "customer_id", hot_split=True, stored=True).withColumnRenamed("_found", "known")
     outcome = (F.when(F.col("known").isNull(), "unknown_parent")
                .when(F.col("_found").isNull(), "cascade").otherwise("clean"))
     orders = materialize(mark_matched(orders, sold, "order_id")
                          .select("order_id", "value", outcome.alias("outcome")), "order-outcomes")
     totals.append(_total(orders, "orders_raw", F.col("outcome")))
 
-    items = mark_matched(firsts["order_items_raw"], products, "product_id", hot_split=True)
+    items = mark_matched(firsts["order_items_raw"], products, "product_id", hot_split=True, stored=True)
     payments = lines["payments_raw"].withColumn("_found", F.lit(True))
     parents = orders.select("order_id", F.col("outcome").alias("parent"))
     for name, rows in (("order_items_raw", items), ("payments_raw", payments)):
