@@ -1,4 +1,4 @@
-"""Toxicity of texts by a small convolutional network, trained with numpy.
+"""Toxicity of texts by a small convolutional network, trained on all labelled texts.
 
 Each word is the sum of three hashed embeddings: of the whole word and of its
 first four and six bytes, so inflected and unseen forms of a stem share what
@@ -7,11 +7,14 @@ strongest response of each filter over the whole text is kept (max pooling), and
 a logistic layer turns those into one value.  The value at which a text
 counts as toxic is calibrated per language; the language is told from the
 text's own function words, so the score depends on the text alone.
+
+Spark's tasks train side by side, each on its share of the texts, and after every pass over the
+texts their networks are averaged.  Only the network and counts of bounded size reach the driver.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import dataclass
 
 import numpy as np
@@ -19,6 +22,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ..session import materialize
 from .words import text_blocks, words_of
 
 PREFIXES = (4, 6)
@@ -26,7 +30,6 @@ BUCKETS = 1 << 17
 DIMENSIONS = 6
 WIDTHS = (1, 2, 3)
 FILTERS = 4              # per width
-SAMPLE_PER_LABEL = 4000  # labelled documents per class that the network is fitted on
 EPOCHS = 4
 HELD_OUT = 5             # documents whose CRC-32 is a multiple of this are never learned from
 
@@ -79,6 +82,26 @@ class Network:
         return np.concatenate([self.embeddings @ offset for f in self.filters for offset in f],
                               axis=1).astype(np.float32)
 
+    def without_embeddings(self) -> Network:
+        """What scoring needs beside the tables."""
+        return Network(np.zeros((0, 0)), [], self.filter_bias, self.weights, self.bias, self.thresholds)
+
+    def flat(self) -> np.ndarray:
+        """All that is learned, in rows of ``DIMENSIONS`` numbers: the embeddings, then the rest."""
+        rest = np.concatenate([*(f.ravel() for f in self.filters), self.filter_bias, self.weights,
+                               [self.bias]]).astype(np.float32)
+        rest = np.pad(rest, (0, -len(rest) % DIMENSIONS))
+        return np.vstack([self.embeddings, rest.reshape(-1, DIMENSIONS)])
+
+    @classmethod
+    def from_flat(cls, flat: np.ndarray) -> Network:
+        n = len(WIDTHS) * FILTERS
+        sizes = [w * DIMENSIONS * FILTERS for w in WIDTHS] + [n, n, 1]
+        *filters, filter_bias, weights, bias, _ = np.split(flat[BUCKETS:].ravel(), np.cumsum(sizes))
+        return cls(flat[:BUCKETS].copy(),
+                   [f.reshape(w, DIMENSIONS, FILTERS).copy() for f, w in zip(filters, WIDTHS)],
+                   filter_bias.copy(), weights.copy(), float(bias[0]), np.zeros(OTHER + 1))
+
 
 def logits(rows: np.ndarray, bounds: np.ndarray, tables: np.ndarray, net: Network) -> np.ndarray:
     """The network's value for each text; one without words has all filters at zero."""
@@ -105,16 +128,14 @@ def logits(rows: np.ndarray, bounds: np.ndarray, tables: np.ndarray, net: Networ
     return pooled @ net.weights + net.bias
 
 
-def _start(texts: Sequence[np.ndarray], toxic: np.ndarray, rng) -> Network:
+def _start(seen: np.ndarray, size: np.ndarray, seed: int = 1) -> Network:
     """A network whose first embedding dimension is the log-odds of each bucket.
 
+    ``seen`` has the texts of each label that hold each bucket, ``size`` all texts of each label.
     Odds of buckets seen in few texts are drawn towards zero.
     """
-    seen = np.zeros((2, BUCKETS))
-    for rows, label in zip(texts, toxic):
-        seen[label, np.unique(rows)] += 1
-    total = np.bincount(toxic, minlength=2)[:, None] + 1
-    odds = np.diff(np.log((seen + 0.5) / total), axis=0)[0]
+    rng = np.random.default_rng(seed)
+    odds = np.diff(np.log((seen + 0.5) / (size[:, None] + 1)), axis=0)[0]
     odds *= seen.sum(axis=0) / (seen.sum(axis=0) + 3)
     embeddings = rng.normal(0, 0.05, (BUCKETS, DIMENSIONS)).astype(np.float32)
     embeddings[:, 0] = odds
@@ -126,19 +147,6 @@ def _start(texts: Sequence[np.ndarray], toxic: np.ndarray, rng) -> Network:
                    np.full(n, 1 / n, np.float32), -1.0, np.zeros(OTHER + 1))
 
 
-def fit(texts: Sequence[np.ndarray], toxic: np.ndarray, seed: int = 1) -> Network:
-    """Fit by stochastic gradient steps, one text at a time; classes count alike."""
-    rng = np.random.default_rng(seed)
-    net = _start(texts, toxic, rng)
-    share = len(toxic) / (2 * np.maximum(np.bincount(toxic, minlength=2), 1))
-    for epoch in range(EPOCHS):
-        rate = 0.05 / (1 + epoch)
-        for i in rng.permutation(len(texts)):
-            if len(texts[i]):
-                _step(net, texts[i], toxic[i], rate * min(share[toxic[i]], 5.0))
-    return net
-
-
 def _step(net: Network, rows: np.ndarray, label: int, rate: float) -> None:
     words = net.embeddings[rows].sum(axis=1)
     active, pooled = [], np.zeros(len(net.weights), np.float32)
@@ -181,76 +189,123 @@ def calibrate(values: np.ndarray, toxic: np.ndarray, weight: np.ndarray) -> floa
     return float((ranked[best] + ranked[best + 1]) / 2)
 
 
-def training_sample(docs: DataFrame, labels: DataFrame, per_label: int = SAMPLE_PER_LABEL):
-    """Labelled texts as embedding rows, at most ``per_label`` of each class.
-
-    Returns texts, labels, languages and the weight that makes the classes as
-    frequent as among all labelled documents.  Documents chosen are those
-    with the smallest hash of their id, so a rerun picks the same.
-    """
+def labelled_texts(docs: DataFrame, labels: DataFrame) -> DataFrame:
+    """Every labelled text that may be learned from, its label, and whether it is kept for calibration."""
     usable = (labels.where("toxic in (0, 1) and doc_id is not null")
-              .groupBy("doc_id").agg(F.max("toxic").alias("toxic"))
+              .groupBy("doc_id").agg(F.max("toxic").cast("int").alias("toxic"))
               .where(F.crc32(F.col("doc_id").cast("string")) % HELD_OUT != 0))
-    total = {r["toxic"]: r["count"] for r in usable.groupBy("toxic").count().collect()}
-    picked = [usable.where(F.col("toxic") == label).orderBy(F.xxhash64("doc_id"), "doc_id")
-              .limit(per_label) for label in (0, 1)]
-    chosen = F.broadcast(picked[0].unionByName(picked[1]))     # 2 * per_label rows at most
-
-    def rows_of(batches):
-        for batch in batches:
-            for first, texts in text_blocks(batch.column("text")):
-                hashes, bounds = words_of(texts, PREFIXES)
-                language = languages_of(hashes[0], bounds)
-                rows = bucket_words(hashes)
-                yield pa.RecordBatch.from_arrays(
-                    [batch.column("toxic").slice(first, len(texts)).cast(pa.int32()),
-                     pa.array(language, pa.int32()),
-                     pa.array([rows[a:b].tobytes() for a, b in zip(bounds[:-1], bounds[1:])],
-                              pa.binary())], ["toxic", "language", "rows"])
-
-    found = (docs.select("doc_id", "text").join(chosen, "doc_id").select("toxic", "text")
-             .mapInArrow(rows_of, "toxic int, language int, rows binary").toArrow())
-    order = sorted(range(found.num_rows), key=lambda i: found["rows"][i].as_py())
-    toxic = found["toxic"].to_numpy()[order].astype(np.int64)
-    texts = [np.frombuffer(found["rows"][i].as_py(), np.int32).reshape(-1, 1 + len(PREFIXES))
-             for i in order]
-    size = np.maximum(np.bincount(toxic, minlength=2), 1)
-    weight = np.array([total.get(0, 0), total.get(1, 0)]) / size
-    return texts, toxic, found["language"].to_numpy()[order], weight[toxic]
+    aside = F.pmod(F.xxhash64("doc_id"), F.lit(5)) == 0
+    return materialize(docs.select("doc_id", "text").join(usable, "doc_id")
+                       .select("text", "toxic", aside.alias("aside")), "labelled-texts")
+
+
+def _blocks(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple]:
+    """Labels, word hashes, embedding rows and bounds of the texts, some MB at a time."""
+    for batch in batches:
+        for first, texts in text_blocks(batch.column("text"), 1 << 20):
+            hashes, bounds = words_of(texts, PREFIXES)
+            toxic = batch.column("toxic").slice(first, len(texts)).to_numpy()
+            yield toxic, hashes[0], bucket_words(hashes), bounds
+
+
+def _numbers(table: pa.Table, columns: Sequence[str]) -> np.ndarray:
+    return np.stack([table[c].to_numpy() for c in columns], axis=1)
+
+
+def count_buckets(texts: DataFrame) -> np.ndarray:
+    """How many texts of each label hold each bucket."""
+    def count(batches):
+        seen = np.zeros((2, BUCKETS), dtype=np.int64)
+        for toxic, _, rows, bounds in _blocks(batches):
+            for label, begin, end in zip(toxic, bounds[:-1], bounds[1:]):
+                seen[label, np.unique(rows[begin:end])] += 1
+        slots = np.flatnonzero(seen.any(axis=0))
+        yield pa.RecordBatch.from_arrays([pa.array(slots), *map(pa.array, seen[:, slots])],
+                                         ["slot", "clean", "toxic"])
+
+    found = (texts.mapInArrow(count, "slot long, clean long, toxic long").groupBy("slot")
+             .agg(F.sum("clean").alias("clean"), F.sum("toxic").alias("toxic")).toArrow())
+    seen = np.zeros((2, BUCKETS))
+    seen[:, found["slot"].to_numpy()] = _numbers(found, ["clean", "toxic"]).T
+    return seen
+
+
+def learn(texts: DataFrame, net: Network, rates: Sequence[float], seed: int) -> Network:
+    """One pass over all texts: each task takes its own steps from ``net``, and the results are averaged.
+
+    A number is averaged over the tasks that changed it, so words that few texts hold are
+    learned as fast as others.
+    """
+    before, columns = net.flat(), [f"d{i}" for i in range(DIMENSIONS)]
+
+    def steps(batches):
+        own, rng = Network.from_flat(before), np.random.default_rng(seed)
+        for toxic, _, rows, bounds in _blocks(batches):
+            for i in rng.permutation(len(toxic)):
+                if bounds[i] < bounds[i + 1]:
+                    _step(own, rows[bounds[i]:bounds[i + 1]], toxic[i], rates[toxic[i]])
+        after = own.flat()
+        slots = np.flatnonzero((after != before).any(axis=1))
+        yield pa.RecordBatch.from_arrays([pa.array(slots), *map(pa.array, after[slots].T.copy())],
+                                         ["slot", *columns])
+
+    found = (texts.mapInArrow(steps, ", ".join(["slot long", *(f"{c} float" for c in columns)]))
+             .groupBy("slot").agg(*[F.avg(c).alias(c) for c in columns]).toArrow())
+    after = before.copy()
+    after[found["slot"].to_numpy()] = _numbers(found, columns)
+    return Network.from_flat(after)
+
+
+def value_counts(texts: DataFrame, net: Network) -> tuple[np.ndarray, ...]:
+    """Languages, labels and values of all texts, with how many share them; values to a thousandth."""
+    tables, small = net.tables(), net.without_embeddings()
+
+    def values(batches):
+        for toxic, words, rows, bounds in _blocks(batches):
+            value = np.clip(logits(rows, bounds, tables, small), -30, 30)
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(languages_of(words, bounds)), pa.array(toxic.astype(np.int64)),
+                 pa.array(np.rint(value * 1000).astype(np.int64))], ["language", "toxic", "value"])
+
+    found = (texts.mapInArrow(values, "language long, toxic long, value long")
+             .groupBy("language", "toxic", "value").count().toArrow())
+    language, toxic, value, count = _numbers(found, ["language", "toxic", "value", "count"]).T
+    return language, toxic, value / 1000, count
 
 
 def train(docs: DataFrame, labels: DataFrame, least: int = 20) -> Network:
-    """Fit on four fifths of the sample and calibrate thresholds on the rest.
+    """Fit on four fifths of all labelled texts and calibrate thresholds on the rest.
 
-    A language with fewer than ``least`` toxic texts to calibrate on uses the
-    threshold of all languages together.
+    With fewer than ``least`` toxic texts to calibrate on, all texts serve for both; a language with
+    fewer uses the threshold of all languages together.
     """
-    texts, toxic, language, weight = training_sample(docs, labels)
-    if not toxic.any():
-        net = _start([], np.zeros(0, np.int64), np.random.default_rng(0))
+    texts = labelled_texts(docs, labels)
+    total = {(r["aside"], r["toxic"]): r["count"] for r in texts.groupBy("aside", "toxic").count().collect()}
+    fitted = check = texts
+    if total.get((True, 1), 0) >= least:
+        fitted, check = texts.where("not aside"), texts.where("aside")
+        total = {k: n for k, n in total.items() if not k[0]}
+    size = np.array([sum(n for (_, label), n in total.items() if label == k) for k in (0, 1)])
+    if not size[1]:
+        net = _start(np.zeros((2, BUCKETS)), size)
         net.thresholds[:] = 10.0
         return net
-    aside = np.arange(len(texts)) % 5 == 0
-    if toxic[aside].sum() < least:
-        aside[:] = False
-    net = fit([t for t, a in zip(texts, aside) if not a], toxic[~aside])
-    check = aside if aside.any() else ~aside
-    texts = [t for t, c in zip(texts, check) if c]
-    bounds = np.cumsum([0] + [len(t) for t in texts])
-    values = logits(np.concatenate(texts), bounds, net.tables(), net)
-    toxic, language, weight = toxic[check], language[check], weight[check]
-    net.thresholds[:] = calibrate(values, toxic, weight)
+    net = _start(count_buckets(fitted), size)
+    share = np.minimum(size.sum() / (2 * np.maximum(size, 1)), 5.0)      # classes count alike
+    for epoch in range(EPOCHS):
+        net = learn(fitted, net, 0.05 / (1 + epoch) * share, epoch)
+    language, toxic, values, count = value_counts(check, net)
+    net.thresholds[:] = calibrate(values, toxic, count)
     for code in range(OTHER + 1):
         own = language == code
-        if toxic[own].sum() >= least:
-            net.thresholds[code] = calibrate(values[own], toxic[own], weight[own])
+        if (toxic * count)[own].sum() >= least:
+            net.thresholds[code] = calibrate(values[own], toxic[own], count[own])
     return net
 
 
 def toxicity(text: str | Column, net: Network) -> Column:
     """Score from 0 to 1, 0.5 at the threshold of the text's language; NULL reads as empty."""
-    tables = net.tables()
-    small = Network(np.zeros((0, 0)), [], net.filter_bias, net.weights, net.bias, net.thresholds)
+    tables, small = net.tables(), net.without_embeddings()
 
     def score(column: pa.Array) -> pa.Array:
         found = []

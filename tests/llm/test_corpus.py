@@ -132,6 +132,18 @@ def test_every_query_gets_ten_neighbours(spark, monkeypatch):
     assert found.groupby("query_id").size().to_dict() == dict.fromkeys(range(0, 1000, 5), 10)
 
 
+def test_toxicity_is_learned_from_every_labelled_text(spark):
+    # Made up for the test: each text is a word of its own, so only texts learned from can be told.
+    rng = random.Random(9)
+    rows = [(i, "".join(rng.choices("abcdefghijklmnopqrstuvwxyz", k=9)), i % 2) for i in range(24000)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, toxic int")
+    net = toxicity.train(docs.drop("toxic"), docs.drop("text"))
+    net.thresholds[:] = 0                    # none can be found for words never seen
+    learned = docs.where(F.crc32(F.col("doc_id").cast("string")) % toxicity.HELD_OUT != 0)
+    scored = learned.select("toxic", toxicity.toxicity("text", net).alias("score"))
+    assert scored.agg(F.corr("score", "toxic")).first()[0] > 0.75
+
+
 def test_toxicity_of_unseen_forms(spark):
     rng = random.Random(8)
     rows, marks = [], []
