@@ -9,6 +9,9 @@ are identical, so (source_file, source_line) identifies a landed line.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from ..session import materialize
 
 # Business columns of the five landed tables, in landing order.
 RAW_TABLES: dict[str, list[str]] = {
@@ -61,6 +64,26 @@ def distinct_lines(df: DataFrame) -> DataFrame:
     return df.distinct()
 
 
+# Up to so many lines that landed more than once, their hashes (8 bytes each) are sent to all tasks.
+MOST_COPIED = 1_000_000
+
+
+def drop_copies(df: DataFrame) -> DataFrame:
+    """The rows of ``distinct_lines``, for wide rows of which few have copies: only these are moved.
+
+    A hash of the line id tells which lines may have landed more than once.  All other rows stay
+    where they are.
+    """
+    line = F.xxhash64(*LINE_ID)
+    copied = materialize(df.groupBy(line.alias("_line")).agg(F.count(F.lit(1)).alias("_n"))
+                         .where("_n > 1").select("_line"), "copied-lines")
+    if copied.count() > MOST_COPIED:
+        return distinct_lines(df)
+    copied = F.broadcast(copied)
+    among = line == copied["_line"]
+    return df.join(copied, among, "left_anti").unionByName(df.join(copied, among, "left_semi").distinct())
+
+
 def landed_lines(spark: SparkSession, folder: str, name: str,
                  columns: list[str] | None = None,
                  landing: list[str] | None = None) -> DataFrame:
@@ -75,4 +98,5 @@ def landed_lines(spark: SparkSession, folder: str, name: str,
     if ROW_ID in table.columns:
         # A raw-layer table already holds each landed line once.
         return table.select(*keep)
-    return distinct_lines(table.select(*keep))
+    rows = table.select(*keep)
+    return drop_copies(rows) if set(keep) == set(table.columns) else distinct_lines(rows)
