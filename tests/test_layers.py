@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from cleanframe.plans import layers as J
 from cleanframe.plans import nulls
 from cleanframe.sources.files import read_raw_csv
+from cleanframe.sources.landing import number_lines
 
 from .conftest import data_dir
 from .oracle import assert_same, duck_rows, spark_rows
@@ -28,6 +29,19 @@ def test_raw_row_ids_follow_load_order(spark):
         J.ingest(store, "orders_raw", raw)
 
 
+def test_line_ids_have_no_gaps_and_whole_files_stay_where_they_are(spark):
+    # Made-up lines for the test: file "b" lacks line 3, file "a" landed last.
+    lines = [("b", 4, "2024-01-01"), ("b", 2, "2024-01-01"), ("c", 3, "2024-01-01"),
+             ("c", 2, "2024-01-01"), ("a", 2, "2024-01-02"), ("b", 5, "2024-01-01")]
+    df = (spark.createDataFrame(lines, "source_file string, source_line long, day string")
+          .withColumn("loaded_at", F.col("day").cast("timestamp_ntz")))
+    ids = {(r["source_file"], r["source_line"]): r["id"] for r in number_lines(df, "id", 11).collect()}
+    assert ids == {("b", 2): 11, ("b", 4): 12, ("b", 5): 13, ("c", 2): 14, ("c", 3): 15, ("a", 2): 16}
+    whole = number_lines(df.where("source_file <> 'b'"), "id")
+    assert "rangepartitioning" not in whole._jdf.queryExecution().toString()
+    assert sorted(r["id"] for r in whole.collect()) == [1, 2, 3]
+
+
 def test_csv_keeps_text_and_numbers_lines(spark, tmp_folder):
     # Made-up landing file for the test: quoted empty, doubled quotes, NULL.
     path = os.path.join(tmp_folder, "customers_1.csv")
