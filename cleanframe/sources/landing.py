@@ -65,23 +65,27 @@ def distinct_lines(df: DataFrame) -> DataFrame:
     return df.distinct()
 
 
-# Up to so many lines that landed more than once, their hashes (8 bytes each) are sent to all tasks.
+# Up to so many blocks that hold a line twice, their hashes (8 bytes each) are sent to all tasks.
 MOST_COPIED = 1_000_000
+BLOCK = 8       # neighbouring lines of a file that are looked at together
 
 
 def drop_copies(df: DataFrame) -> DataFrame:
     """The rows of ``distinct_lines``, for wide rows of which few have copies: only these are moved.
 
-    A hash of the line id tells which lines may have landed more than once.  All other rows stay
-    where they are.
+    Blocks of neighbouring lines are counted, which needs one row per block where a file's lines lie
+    together.  A block with more rows than different line numbers may hold a line twice, and its rows
+    are compared.  All other rows stay where they are.
     """
-    line = F.xxhash64(*LINE_ID)
-    copied = materialize(df.groupBy(line.alias("_line")).agg(F.count(F.lit(1)).alias("_n"))
-                         .where("_n > 1").select("_line"), "copied-lines")
+    block = F.xxhash64("source_file", F.floor(F.col("source_line") / BLOCK))
+    numbers = F.expr(f"bit_count(bit_or(shiftleft(1, cast(pmod(source_line, {BLOCK}) AS int))))")
+    copied = materialize(df.groupBy(block.alias("_block"))
+                         .agg((F.count(F.lit(1)) > F.coalesce(numbers, F.lit(0))).alias("_copied"))
+                         .where("_copied").select("_block"), "copied-lines")
     if copied.count() > MOST_COPIED:
         return distinct_lines(df)
     copied = F.broadcast(copied)
-    among = line == copied["_line"]
+    among = block == copied["_block"]
     return df.join(copied, among, "left_anti").unionByName(df.join(copied, among, "left_semi").distinct())
 
 

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from cleanframe.plans import layers as J
 from cleanframe.plans import nulls
 from cleanframe.sources.files import read_raw_csv
-from cleanframe.sources.landing import number_lines
+from cleanframe.sources.landing import drop_copies, number_lines
 
 from .conftest import data_dir
 from .oracle import assert_same, duck_rows, spark_rows
@@ -42,6 +42,13 @@ def test_line_ids_have_no_gaps_and_whole_files_stay_where_they_are(spark):
     assert sorted(r["id"] for r in whole.collect()) == [1, 2, 3]
 
 
+def test_copies_are_dropped_where_line_numbers_have_gaps(spark):
+    # Made-up lines for the test: 8 and 15 landed twice, 9 and 10 never.
+    lines = [("a", n, "x") for n in (2, 7, 8, 8, 11, 12, 13, 14, 15, 15, 16)] + [("b", 8, "x")]
+    df = (spark.createDataFrame(lines, "source_file string, source_line long, text string"))
+    assert sorted(map(tuple, drop_copies(df).collect())) == sorted(set(lines))
+
+
 def test_csv_keeps_text_and_numbers_lines(spark, tmp_folder):
     # Made-up landing file for the test: quoted empty, doubled quotes, NULL.
     path = os.path.join(tmp_folder, "customers_1.csv")
